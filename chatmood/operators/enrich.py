@@ -48,14 +48,15 @@ def first_arrivals_by_video(valid: DataFrame) -> DataFrame:
 
 
 def enrich_by_video(valid: DataFrame, lexicon: DataFrame,
-                    rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+                    rules: ScoringRules = DEFAULT_RULES, extra: tuple = ()) -> DataFrame:
     """The stored rows: per-video first arrivals with every derived column.
 
     One shuffle in total: the dedup on (video_id, message). Scoring groups
     by a superset of those keys and so runs in the same stage.
     """
     survivors = first_arrivals_by_video(valid).drop("broker_ts")
-    return label_texts(survivors, lexicon, ["video_id", "message"], rules).select(*ENRICHED_COLUMNS)
+    labeled = label_texts(survivors, lexicon, ["video_id", "message"], rules)
+    return labeled.select(*ENRICHED_COLUMNS, *extra)
 
 
 def distinct_messages(valid: DataFrame) -> DataFrame:

@@ -39,6 +39,9 @@ def apply_defaults(spark: SparkSession) -> None:
     """Pin the runtime settings the queries depend on in an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # Top-k per group keeps each group's first rows in every map task before
+    # the shuffle; raise the bound so per-video histories of 10,000 rows get it.
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10000")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
