@@ -208,6 +208,7 @@ def fuse(df: DataFrame) -> DataFrame:
 
 
 def label_texts(df: DataFrame, lexicon: DataFrame, keys: list[str],
-                rules: ScoringRules = DEFAULT_RULES, message: str = "message") -> DataFrame:
+                rules: ScoringRules = DEFAULT_RULES, message: str = "message",
+                lex: DataFrame | None = None) -> DataFrame:
     """Clean, score twice and fuse: every derived column of the enrichment."""
-    return fuse(score_texts(df, lexicon, keys, rules, message))
+    return fuse(score_texts(df, lexicon, keys, rules, message, lex))
