@@ -34,8 +34,8 @@ FOLDERS = [n for n in ("sf0.01", "odd") if os.path.isdir(folder(n))]
 
 @pytest.fixture(scope="session", params=FOLDERS)
 def world(request):
-    from model_world import World
-    return World(folder(request.param))
+    from model_world import MoreWorld
+    return MoreWorld(folder(request.param))
 
 
 def same(a, b, tol=1e-9) -> bool:

@@ -711,3 +711,306 @@ class World:
                                     "published_at": pub})
         return out
 
+
+
+class MoreWorld(World):
+    """Brute-force versions of the remaining queries."""
+
+    def decode_chat_wire(self):
+        return self.decoded
+
+    def clean_chat_text(self):
+        return [{"message": m, **{k: self.enrich(m)[k] for k in (
+            "valence_text", "polarity_text", "tokens", "content_tokens", "content_text")}}
+            for m in {r["message"] for r in self.valid}]
+
+    def valence_scores(self):
+        return [{"message": m, "valence_score": self.enrich(m)["valence_score"],
+                 "valence_sentiment": self.enrich(m)["valence_sentiment"]}
+                for m in {r["message"] for r in self.valid}]
+
+    def polarity_scores(self):
+        return [{"message": m, "polarity_score": self.enrich(m)["polarity_score"],
+                 "polarity_sentiment": self.enrich(m)["polarity_sentiment"]}
+                for m in {r["message"] for r in self.valid}]
+
+    def enrich_chat_by_video(self):
+        return self.stored
+
+    def sentiment_share(self):
+        c = self.sentiment_counts()
+        total = sum(r["n"] for r in c)
+        if total == 0:
+            return []
+        return [{**r, "total": total, "pct": round_half_up(100 * r["n"] / total, 1)} for r in c]
+
+    def merge_feed(self):
+        hist = defaultdict(list)
+        for r in self.chat_history():
+            hist[r["video_id"]].append(r)
+        out = []
+        for r in self.chat_history():
+            out.append({"video_id": r["video_id"], "origin": "feed", "author": r["author"] or "Unknown",
+                        "message": r["message"] or "", "final_sentiment": r["final_sentiment"] or "neutral",
+                        "published_at": r["published_at"] or ""})
+        for r in self.latest_messages():
+            shown = {(h["message"], h["published_at"]) for h in hist[r["video_id"]]}
+            if (r["message"], r["published_at"]) not in shown:
+                out.append({"video_id": r["video_id"], "origin": "incoming", "author": r["author"],
+                            "message": r["message"], "final_sentiment": r["final_sentiment"],
+                            "published_at": r["published_at"]})
+        return out
+
+    def channel_sentiment(self):
+        latest = {}
+        for d, p in zip(self.video_details(), self.polls):
+            if d["channel_id"] is None:
+                continue
+            o = (p["polled_at"], p["poll_id"])
+            if d["video_id"] not in latest or o > latest[d["video_id"]][0]:
+                latest[d["video_id"]] = (o, d["channel_id"])
+        c, vids = defaultdict(Counter), defaultdict(set)
+        for r in self.stored:
+            ch = latest[r["video_id"]][1] if r["video_id"] in latest else None
+            c[ch]["messages"] += 1
+            c[ch][r["final_sentiment"]] += 1
+            if r["video_id"] is not None:
+                vids[ch].add(r["video_id"])
+        return [{"channel_id": ch, "videos": len(vids[ch]), "messages": x["messages"],
+                 "positive": x["positive"], "negative": x["negative"], "neutral": x["neutral"],
+                 "negative_share": x["negative"] / x["messages"]} for ch, x in c.items()]
+
+    def viewer_timeline(self):
+        g = defaultdict(list)
+        for p in self.polls:
+            it = self.first(p["items"])
+            state = (it.get("snippet") or {}).get("liveBroadcastContent") if it else None
+            v = self.viewers(it)
+            if state == "live" and v is not None:
+                g[(p["video_id"], minute(p["polled_at"]))].append(v)
+        return [{"video_id": k[0], "minute": k[1], "polls": len(v), "max_viewers": max(v),
+                 "min_viewers": min(v)} for k, v in g.items()]
+
+    def latest_viewers(self):
+        best = {}
+        for r in self.viewer_counts():
+            o = (r["polled_at"], r["poll_id"])
+            if r["video_id"] not in best or o > best[r["video_id"]][0]:
+                best[r["video_id"]] = (o, r)
+        return [{"video_id": v, "polled_at": r["polled_at"], "viewers": r["viewers"],
+                 "poll_id": r["poll_id"]} for v, (_, r) in best.items()]
+
+    def video_dimension_upsert(self):
+        def parse(s):
+            try:
+                return naive(dt.datetime.fromisoformat(s.replace("Z", "+00:00")))
+            except (ValueError, AttributeError):
+                return None
+        best = defaultdict(dict)
+        last = {}
+        for p in self.polls:
+            it = self.first(p["items"]) or {}
+            sn, lsd = it.get("snippet") or {}, it.get("liveStreamingDetails") or {}
+            vals = {"title": sn.get("title"), "channel_id": sn.get("channelId"),
+                    "live_chat_id": lsd.get("activeLiveChatId"),
+                    "started_at": lsd.get("actualStartTime"), "ended_at": lsd.get("actualEndTime"),
+                    "broadcast_state": sn.get("liveBroadcastContent")}
+            o = (p["polled_at"], p["poll_id"])
+            v = p["video_id"]
+            last[v] = max(last.get(v, p["polled_at"]), p["polled_at"])
+            for k, x in vals.items():
+                if x is None or x == "":
+                    continue
+                if k in ("started_at", "ended_at"):
+                    x = parse(x)
+                    if x is None:
+                        continue
+                if k not in best[v] or o > best[v][k][0]:
+                    best[v][k] = (o, x)
+        keys = ("title", "channel_id", "live_chat_id", "started_at", "ended_at", "broadcast_state")
+        return [{"video_id": v, **{k: best[v][k][1] if k in best[v] else None for k in keys},
+                 "last_polled_at": last[v]} for v in last]
+
+    def messages_per_log(self):
+        c = Counter(r["file"] for r in self.recover_log_dataset())
+        return [{"file": f, "messages": c[f]} for f in {r["file"] for r in self.log_lines}]
+
+    def _stamps(self):
+        st = defaultdict(set)
+        for r in self.log_lines:
+            f, line = r["file"], r["line"]
+            t = None
+            if f.endswith("producer.log") and re.match(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", line):
+                try:
+                    t = dt.datetime.strptime(line[:19], "%Y-%m-%d %H:%M:%S")
+                except ValueError:
+                    t = None
+            elif f.endswith("spark.log"):
+                m = re.match(r"INFO:__main__:(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6})", line)
+                if m:
+                    try:
+                        t = dt.datetime.strptime(m.group(1), "%Y-%m-%d %H:%M:%S.%f")
+                    except ValueError:
+                        t = None
+            if t is not None:
+                st[f].add(t - dt.timedelta(hours=8))
+        return st
+
+    def log_cadence_gaps(self):
+        out = []
+        for f, s in self._stamps().items():
+            s = sorted(s)
+            for i in range(1, len(s)):
+                out.append({"file": f, "gap_no": i, "from_ts": s[i - 1], "to_ts": s[i],
+                            "gap_s": secs(s[i - 1], s[i])})
+        return out
+
+    def run_summary(self):
+        runs = {r["file"].rsplit("/", 1)[0] if "/" in r["file"] else "" for r in self.log_lines}
+        sends = defaultdict(list)
+        stamp_of = {(r["file"], r["line_no"]): r["line"][:19] for r in self.log_lines}
+        for r in self.recover_log_dataset():
+            if r["file"].endswith("producer.log"):
+                t = dt.datetime.strptime(stamp_of[(r["file"], r["line_no"])], "%Y-%m-%d %H:%M:%S")
+                sends[r["file"].rsplit("/", 1)[0]].append(t - dt.timedelta(hours=8))
+        batches = defaultdict(set)
+        for f, s in self._stamps().items():
+            if f.endswith("spark.log"):
+                batches[f.rsplit("/", 1)[0]] |= s
+        out = []
+        for run in runs:
+            s, b = sends.get(run, []), sorted(batches.get(run, set()))
+            span = secs(b[0], b[-1]) if b else None
+            out.append({"run": run, "messages": len(s), "first_send": min(s, default=None),
+                        "last_send": max(s, default=None),
+                        "message_span_s": secs(min(s), max(s)) if s else None,
+                        "batches": len(b), "batch_span_s": span,
+                        "mean_batch_gap_s": round_half_up(span / (len(b) - 1), 2) if len(b) >= 2 else None})
+        return out
+
+    def throughput(self):
+        out = []
+        for r in self.run_summary():
+            def rate(n, span):
+                return 60 * n / span if span else None
+            out.append({"run": r["run"], "messages_per_min": rate(r["messages"], r["message_span_s"]),
+                        "batches_per_min": rate(r["batches"], r["batch_span_s"])})
+        return out
+
+    def batch_log_labels(self):
+        out = []
+        byfile = defaultdict(list)
+        for r in self.log_lines:
+            if r["file"].endswith("spark.log"):
+                byfile[r["file"]].append(r)
+        for f, lines in byfile.items():
+            lines.sort(key=lambda r: r["line_no"])
+            active, ts, header_seen, k = False, None, False, 0
+            for r in lines:
+                line = r["line"]
+                m = re.match(r"INFO:__main__:(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6})", line)
+                if m:
+                    try:
+                        ts = dt.datetime.strptime(m.group(1), "%Y-%m-%d %H:%M:%S.%f") - dt.timedelta(hours=8)
+                    except ValueError:
+                        ts = None
+                    active, header_seen, k = True, False, 0
+                    continue
+                if line.strip() == "":
+                    active = False
+                    continue
+                if not active or not line.startswith("|"):
+                    continue
+                if not header_seen:
+                    header_seen = True
+                    continue
+                k += 1
+                if line.count("|") >= 6:
+                    parts = line.rsplit("|", 5)
+                    msg = parts[0][1:].rstrip(" ")
+                    v, p, mt, fl = (x.strip() for x in parts[1:5])
+                else:
+                    msg = v = p = mt = fl = None
+                out.append({"file": f, "line_no": r["line_no"], "batch_ts": ts, "row_no": k,
+                            "message": msg, "legacy_valence": v, "legacy_polarity": p,
+                            "legacy_match": mt, "legacy_final": fl})
+        return out
+
+    def producer_issue_summary(self):
+        kinds = [("send", "INFO", "Sent to Kafka: "),
+                 ("announce", "INFO", "Fetching live chat ID for video ID: "),
+                 ("skipped_event", "WARNING", "Message skipped due to missing"),
+                 ("missing_key", "ERROR", "Missing or empty key"),
+                 ("invalid_skipped", "WARNING", "Invalid data skipped:"),
+                 ("rate_limited", "ERROR", "Rate limit exceeded")]
+        g = defaultdict(list)
+        for r in self.log_lines:
+            if not r["file"].endswith("producer.log"):
+                continue
+            m = re.fullmatch(r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) - ([A-Z]+) - (.*)", r["line"], re.S)
+            if not m:
+                g[(r["file"], "unstamped")].append(None)
+                continue
+            kind = "other"
+            for name, lvl, pre in kinds:
+                if m.group(2) == lvl and m.group(3).startswith(pre):
+                    kind = name
+                    break
+            try:
+                t = dt.datetime.strptime(m.group(1), "%Y-%m-%d %H:%M:%S") - dt.timedelta(hours=8)
+            except ValueError:
+                t = None
+            g[(r["file"], kind)].append(t)
+        return [{"file": f, "kind": k, "lines": len(ts),
+                 "first_ts": min((t for t in ts if t), default=None),
+                 "last_ts": max((t for t in ts if t), default=None)} for (f, k), ts in g.items()]
+
+    def delivery_reconciliation(self):
+        sent = defaultdict(list)
+        for r in self.recover_log_dataset():
+            if r["video_id"]:
+                sent[r["video_id"]].append((r["message"], r["published_at"]))
+        landed = defaultdict(list)
+        for r in self.valid:
+            if r["video_id"]:
+                landed[r["video_id"]].append((r["message"], r["published_at"]))
+        return [{"video_id": v, "sent": len(sent.get(v, [])), "landed": len(landed.get(v, [])),
+                 "matched_pairs": len(set(sent.get(v, [])) & set(landed.get(v, [])))}
+                for v in set(sent) | set(landed)]
+
+    def legacy_label_agreement(self):
+        c = Counter()
+        for r in self.batch_log_labels():
+            if M.is_blank(r["message"]):
+                continue
+            c[(r["legacy_final"], self.enrich(r["message"])["final_sentiment"])] += 1
+        return [{"legacy_final": a, "final_sentiment": b, "n": n} for (a, b), n in c.items()]
+
+    def end_to_end_latency(self):
+        sends = defaultdict(list)
+        for r in self.recover_log_dataset():
+            t = M.parse_instant(r["published_at"])
+            if t is not None:
+                sends[(r["file"].rsplit("/", 1)[0], r["message"].rstrip(" "))].append(t)
+        g = defaultdict(list)
+        for r in self.batch_log_labels():
+            run = r["file"].rsplit("/", 1)[0]
+            cands = [t for t in sends.get((run, r["message"]), []) if r["batch_ts"] and t <= r["batch_ts"]]
+            g[run].append(secs(max(cands), r["batch_ts"]) if cands else None)
+        return [{"run": run, "rows": len(l), "matched": sum(x is not None for x in l),
+                 "mean_latency_s": (sum(x for x in l if x is not None) / sum(x is not None for x in l))
+                 if any(x is not None for x in l) else None,
+                 "max_latency_s": max((x for x in l if x is not None), default=None)}
+                for run, l in g.items()]
+
+    def stream_chat_rate(self):
+        c = Counter((r["video_id"], minute(r["event_time"])) for r in self._with_video())
+        return [{"video_id": v, "minute": m, "records": n} for (v, m), n in c.items()]
+
+    def stream_reject_monitor(self):
+        c = Counter(r["reject_reason"] for r in self.decoded if r["reject_reason"])
+        return [{"reject_reason": k, "records": n} for k, n in c.items()]
+
+    def stream_sentiment_counts(self):
+        c = Counter(self.enrich(m)["final_sentiment"] for m in {r["message"] for r in self.valid})
+        return [{"sentiment": l, "n": c[l]} for l in LABELS]
