@@ -1,15 +1,15 @@
-"""Learning from human labels with Spark ML.
+"""Learning from human labels.
 
-Features are built with joins and aggregates (tokens exploded and matched
-against the broadcast lexicon), then handed to Spark ML's distributed
-optimizers; nothing is collected to the driver except model coefficients.
+Lexicon weights: features are built with joins and aggregates (tokens
+exploded and matched against the broadcast lexicon), then handed to Spark
+ML's distributed logistic regression; only the coefficients reach the
+driver. The three-class classifier is a decision table over the two
+scorers' label cells, learned with grouped aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,30 +75,32 @@ def holdout_flag(message: str = "message", percent: int = 25, seed: int = 7) ->
     return F.pmod(F.xxhash64(F.lit(seed), F.col(message)), F.lit(100)) < percent
 
 
-def classifier_pipeline(num_features: int = 1 << 14) -> Pipeline:
-    """Multinomial logistic regression over hashed content words and the
-    lexicon scorers' outputs."""
-    idx = StringIndexer(inputCols=["valence_sentiment", "polarity_sentiment", "final_sentiment"],
-                        outputCols=["_vi", "_pi", "_fi"], handleInvalid="keep",
-                        stringOrderType="alphabetAsc")
-    onehot = OneHotEncoder(inputCols=["_vi", "_pi", "_fi"], outputCols=["_vo", "_po", "_fo"],
-                           handleInvalid="keep")
-    tf = HashingTF(inputCol="content_tokens", outputCol="_tf", numFeatures=num_features)
-    assemble = VectorAssembler(inputCols=["_tf", "_vo", "_po", "_fo", "valence_score", "polarity_score"],
-                               outputCol="features")
-    label = StringIndexer(inputCol="gold", outputCol="label", stringOrderType="alphabetAsc")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                            regParam=0.001, elasticNetParam=0.0, maxIter=300)
-    return Pipeline(stages=[idx, onehot, tf, assemble, label, lr])
-
-
-def predicted_labels(model: PipelineModel, scored: DataFrame) -> DataFrame:
-    """Apply a trained classifier; map class indexes back to label names."""
-    names = model.stages[4].labels
-    out = model.transform(scored)
-    return out.withColumn("predicted_label",
-                          F.element_at(F.array(*[F.lit(n) for n in names]),
-                                       F.col("prediction").cast("int") + 1))
+CELL = ("valence_sentiment", "polarity_sentiment")
+
+
+def fit_label_table(train: DataFrame, margin: int = 2, min_share: float = 0.5) -> DataFrame:
+    """A decision table over the two scorers' label cells (nine at most).
+
+    In each cell the model predicts the human label most often seen in
+    training when it beats the fused label's hits by ``margin`` texts and
+    holds at least ``min_share`` of the cell; otherwise it keeps the fused
+    label. Training is two grouped aggregates; the table is the model.
+    """
+    votes = train.groupBy(*CELL, "gold").agg(F.count(F.lit(1)).alias("votes"))
+    fused = train.groupBy(*CELL).agg(
+        F.count_if(F.col("final_sentiment") == F.col("gold")).alias("fused_hits"),
+        F.count(F.lit(1)).alias("texts"))
+    best = votes.groupBy(*CELL).agg(F.max(F.struct("votes", "gold")).alias("_b")).join(fused, list(CELL))
+    learned = F.when((F.col("_b.votes") >= F.col("fused_hits") + margin)
+                     & (F.col("_b.votes") >= F.lit(min_share) * F.col("texts")), F.col("_b.gold"))
+    return best.select(*CELL, learned.alias("learned_label"), "texts")
+
+
+def predicted_labels(table: DataFrame, scored: DataFrame) -> DataFrame:
+    """Apply a label table to scored texts; the table has at most nine rows,
+    so it is broadcast."""
+    return (scored.join(F.broadcast(table.select(*CELL, "learned_label")), list(CELL), "left")
+            .withColumn("predicted_label", F.coalesce("learned_label", "final_sentiment")))
 
 
 def accuracy_report(predicted: DataFrame) -> DataFrame:

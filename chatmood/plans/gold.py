@@ -98,14 +98,15 @@ def fit_lexicon_weights(spark: SparkSession, folder: str) -> DataFrame:
     return LR.fit_lexicon_weights(G.consensus(_gold(spark, folder)), I.lexicon(spark, folder))
 
 
-def train_sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def train_sentiment_classifier(spark: SparkSession, folder: str,
+                               out: str | None = None) -> DataFrame:
     """Train a three-class classifier on consensus labels, report its
-    held-out accuracy next to the fused lexicon label's, save the model and
-    label every distinct stored text with it."""
+    held-out accuracy next to the fused lexicon label's (``out``/holdout_report),
+    save the model (``out``/model) and label every distinct stored text with it."""
     scored = labeled_consensus(spark, folder).withColumn("_held", LR.holdout_flag())
-    model = LR.classifier_pipeline().fit(scored.filter(~F.col("_held")))
-    base = fresh_path(spark, "classifier")
-    model.write().overwrite().save(base + "/model")
+    base = out or fresh_path(spark, "classifier")
+    LR.fit_label_table(scored.filter(~F.col("_held"))).write.mode("overwrite").parquet(base + "/model")
+    model = spark.read.parquet(base + "/model")
     held = LR.predicted_labels(model, scored.filter(F.col("_held")))
     LR.accuracy_report(held).write.mode("overwrite").parquet(base + "/holdout_report")
     texts = label_texts(E.distinct_texts(I.valid(spark, folder)), I.lexicon(spark, folder),
