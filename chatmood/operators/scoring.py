@@ -100,9 +100,13 @@ def with_clean_text(df: DataFrame, message: str = "message",
             .withColumn("content_text", TX.join_tokens("content_tokens")))
 
 
-def _valence_events(valence_text: Column, rules: ScoringRules) -> Column:
-    """Per valence token: the token and its rule multiplier context."""
-    toks = TX.valence_tokens(valence_text)
+def _valence_events(toks: Column, rules: ScoringRules) -> Column:
+    """Per valence token: the token and its rule multiplier context.
+
+    ``toks`` must be a column reference, not an expression: the lambda
+    reads neighbours from it, and an expression would be re-evaluated for
+    every element.
+    """
     but_pos = F.array_position(toks, "but")
 
     def event(tok, i):
@@ -125,9 +129,9 @@ def _valence_events(valence_text: Column, rules: ScoringRules) -> Column:
     return F.transform(toks, event)
 
 
-def _polarity_events(content_tokens: Column, rules: ScoringRules) -> Column:
-    """Per non-empty content word: the word and its intensifier/negator context."""
-    words = F.filter(content_tokens, lambda t: t != "")
+def _polarity_events(words: Column, rules: ScoringRules) -> Column:
+    """Per non-empty content word (``words``, a column reference): the word
+    and its intensifier/negator context."""
     intens = list(rules.intensifiers)
     negs = list(rules.negators)
 
@@ -166,9 +170,10 @@ def score_texts(df: DataFrame, lexicon: DataFrame, keys: list[str],
     """
     base = with_clean_text(df, message, rules)
     carried = base.columns
-    events = F.concat(_valence_events(F.col("valence_text"), rules),
-                      _polarity_events(F.col("content_tokens"), rules))
-    exploded = base.select(*carried, F.explode_outer(events).alias("_e"))
+    words = base.select(*carried, TX.valence_tokens("valence_text").alias("_vt"),
+                        F.filter("content_tokens", lambda t: t != "").alias("_pw"))
+    events = F.concat(_valence_events(F.col("_vt"), rules), _polarity_events(F.col("_pw"), rules))
+    exploded = words.select(*carried, F.explode_outer(events).alias("_e"))
     lex = lex if lex is not None else scoring_lexicon(lexicon)
     joined = exploded.join(lex, F.col("_e.tok") == F.col("_w"), "left")
     e = F.col("_e")
