@@ -75,16 +75,21 @@ def decode_records(wire: DataFrame) -> DataFrame:
     ).select(*DECODED_COLUMNS)
 
 
-def distinct_deliveries(wire: DataFrame) -> DataFrame:
+def distinct_deliveries(records: DataFrame) -> DataFrame:
     """One row per (partition, offset): at-least-once landing repeats whole
-    rows, so any copy stands for the record. Hash-aggregated with map-side
+    rows, so any copy stands for the record. Aggregated with map-side
     combining, so repeated runs collapse before the shuffle."""
-    return wire.dropDuplicates(["partition", "offset"])
+    return records.dropDuplicates(["partition", "offset"])
 
 
 def decode_chat_wire(wire: DataFrame) -> DataFrame:
-    """Every landed record once, decoded and validated."""
-    return decode_records(distinct_deliveries(wire))
+    """Every landed record once, decoded and validated.
+
+    Decoding is a map-side projection and runs before the dedup, so the
+    dedup's shuffle carries only the decoded fields a query reads (column
+    pruning reaches through it), never the raw JSON bytes.
+    """
+    return distinct_deliveries(decode_records(wire))
 
 
 def valid_records(decoded: DataFrame) -> DataFrame:
