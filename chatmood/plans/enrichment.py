@@ -59,3 +59,66 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return (per.withColumn("share", F.col("records") / video_total)
             .filter(F.col("reject_reason").isNotNull())
             .select("video_id", "reject_reason", "records", "share"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used
+# by the tests as an independent statement of what the queries return.
+
+# Characters that make a value blank: Unicode White_Space plus U+001C-U+001F.
+BLANK_CLASS_SQL = (r"[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+                   r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+# A real ISO 8601 instant: 0-6 fraction digits, Z or an offset up to 18 hours.
+ISO_INSTANT_SQL = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+                   r"(\.[0-9]{1,6})?(Z|[+-](0[0-9]|1[0-7]):[0-5][0-9]|[+-]18:00)")
+
+
+def _blank_sql(col: str) -> str:
+    return f"({col} IS NULL OR regexp_matches({col}, '^{BLANK_CLASS_SQL}*$'))"
+
+
+DECODED_RECORDS_SQL = f"""
+SELECT "partition", "offset", broker_ts, video_id, author, message, published_at,
+       CASE WHEN reject_reason IS NULL
+            THEN timezone('UTC', try_cast(published_at AS TIMESTAMPTZ)) END AS event_time,
+       reject_reason
+FROM (
+  SELECT *, CASE
+      WHEN malformed THEN 'malformed'
+      WHEN {_blank_sql('author')} THEN 'blank_author'
+      WHEN {_blank_sql('message')} THEN 'blank_message'
+      WHEN {_blank_sql('published_at')} THEN 'blank_published_at'
+      WHEN NOT regexp_full_match(published_at, '{ISO_INSTANT_SQL}')
+           OR try_cast(published_at AS TIMESTAMPTZ) IS NULL THEN 'bad_timestamp'
+    END AS reject_reason
+  FROM (
+    SELECT "partition", "offset", broker_ts, o IS NULL AS malformed,
+           o->>'video_id' AS video_id, o->>'author' AS author,
+           o->>'message' AS message, o->>'published_at' AS published_at
+    FROM (
+      SELECT "partition", "offset", broker_ts,
+             CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                  THEN decode(value)::JSON END AS o
+      FROM (SELECT DISTINCT "partition", "offset", broker_ts, value FROM chat_wire)
+    )
+  )
+)
+"""
+
+VALID_RECORDS_SQL = f"SELECT * FROM ({DECODED_RECORDS_SQL}) WHERE reject_reason IS NULL"
+
+REJECT_SUMMARY_SQL = f"""
+SELECT video_id, reject_reason, records, records / total AS share
+FROM (SELECT video_id, reject_reason, count(*) AS records,
+             sum(count(*)) OVER (PARTITION BY video_id) AS total
+      FROM ({DECODED_RECORDS_SQL}) GROUP BY video_id, reject_reason)
+WHERE reject_reason IS NOT NULL
+"""
+
+DISTINCT_MESSAGES_SQL = f"""
+SELECT message, "partition", "offset", video_id, author, event_time, copies
+FROM (SELECT *, row_number() OVER (PARTITION BY message ORDER BY broker_ts, "partition", "offset") AS rn,
+             count(*) OVER (PARTITION BY message) AS copies
+      FROM ({VALID_RECORDS_SQL}))
+WHERE rn = 1
+"""

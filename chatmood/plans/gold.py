@@ -13,6 +13,7 @@ from chatmood.operators import gold as G
 from chatmood.operators import learn as LR
 from chatmood.operators.scoring import label_texts
 from chatmood.plans import inputs as I
+from chatmood.plans.enrichment import BLANK_CLASS_SQL
 from chatmood.session import fresh_path
 
 
@@ -112,3 +113,37 @@ def train_sentiment_classifier(spark: SparkSession, folder: str,
     texts = label_texts(E.distinct_texts(I.valid(spark, folder)), I.lexicon(spark, folder),
                         ["message"])
     return LR.predicted_labels(model, texts).select("message", "predicted_label")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.
+
+_COUNTED_SQL = f"""
+SELECT * FROM (
+  SELECT message, annotator_id,
+         lower(regexp_replace(label, '^{BLANK_CLASS_SQL}+|{BLANK_CLASS_SQL}+$', '', 'g')) AS label
+  FROM gold_labels)
+WHERE label IN ('positive', 'negative', 'neutral')
+"""
+
+GOLD_CONSENSUS_SQL = f"""
+SELECT message, judgements, positive, negative, neutral,
+       CASE WHEN (positive = top)::INT + (negative = top)::INT + (neutral = top)::INT > 1 THEN NULL
+            WHEN positive = top THEN 'positive' WHEN negative = top THEN 'negative'
+            ELSE 'neutral' END AS label,
+       top / judgements AS agreement
+FROM (SELECT message, count(*) AS judgements,
+             count(*) FILTER (WHERE label = 'positive') AS positive,
+             count(*) FILTER (WHERE label = 'negative') AS negative,
+             count(*) FILTER (WHERE label = 'neutral') AS neutral,
+             greatest(count(*) FILTER (WHERE label = 'positive'),
+                      count(*) FILTER (WHERE label = 'negative'),
+                      count(*) FILTER (WHERE label = 'neutral')) AS top
+      FROM ({_COUNTED_SQL}) GROUP BY message)
+"""
+
+GOLD_DISAGREEMENTS_SQL = f"""
+SELECT message, count(*) AS judgements, list_sort(list(DISTINCT label)) AS labels
+FROM ({_COUNTED_SQL}) GROUP BY message
+HAVING count(*) >= 2 AND count(DISTINCT label) >= 2
+"""

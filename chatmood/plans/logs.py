@@ -99,3 +99,36 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     out = s.join(l, "video_id", "full").join(pairs, "video_id", "left")
     return out.select("video_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                     for c in ("sent", "landed", "matched_pairs")])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.
+
+_STAMPS_SQL = r"""
+SELECT DISTINCT file, ts FROM (
+  SELECT file, CASE
+      WHEN file = 'producer.log' OR file LIKE '%/producer.log'
+        THEN try_strptime(regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})', 1),
+                          '%Y-%m-%d %H:%M:%S')
+      WHEN file = 'spark.log' OR file LIKE '%/spark.log'
+        THEN try_strptime(regexp_extract(line, '^INFO:__main__:([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6})', 1),
+                          '%Y-%m-%d %H:%M:%S.%f')
+    END - INTERVAL 8 HOUR AS ts
+  FROM log_lines)
+WHERE ts IS NOT NULL
+"""
+
+LOG_MEAN_GAP_SQL = f"""
+SELECT file, count(*) AS instants,
+       round(((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 / (count(*) - 1))::DECIMAL(38, 10), 2)::DOUBLE AS mean_gap_s
+FROM ({_STAMPS_SQL}) GROUP BY file HAVING count(*) >= 2
+"""
+
+LOG_CADENCE_GAPS_SQL = f"""
+SELECT file, CAST(gap_no AS INTEGER) AS gap_no, from_ts, to_ts,
+       (epoch_us(to_ts) - epoch_us(from_ts)) / 1e6 AS gap_s
+FROM (SELECT file, lag(ts) OVER (PARTITION BY file ORDER BY ts) AS from_ts, ts AS to_ts,
+             row_number() OVER (PARTITION BY file ORDER BY ts) - 1 AS gap_no
+      FROM ({_STAMPS_SQL}))
+WHERE from_ts IS NOT NULL
+"""

@@ -10,6 +10,7 @@ from chatmood.operators import metadata as MD
 from chatmood.operators import reports as R
 from chatmood.operators.store import upsert_video_dimension
 from chatmood.plans import inputs as I
+from chatmood.plans.enrichment import BLANK_CLASS_SQL
 from chatmood.session import fresh_path
 
 
@@ -101,3 +102,38 @@ def engagement_vs_viewers(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select(
         "video_id", "minute", "messages", viewers.alias("viewers"),
         F.when(viewers > 0, F.lit(1000.0) * F.col("messages") / viewers).alias("per_1k_viewers"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.
+
+_VIEWERS_SQL = (f"CASE WHEN regexp_full_match(regexp_replace(items[1].liveStreamingDetails.concurrentViewers, "
+                f"'^{BLANK_CLASS_SQL}+|{BLANK_CLASS_SQL}+$', '', 'g'), '[+-]?[0-9]+') "
+                f"THEN try_cast(regexp_replace(items[1].liveStreamingDetails.concurrentViewers, "
+                f"'^{BLANK_CLASS_SQL}+|{BLANK_CLASS_SQL}+$', '', 'g') AS BIGINT) END")
+
+VIEWER_COUNTS_SQL = f"""
+SELECT poll_id, video_id, polled_at, coalesce({_VIEWERS_SQL}, 0) AS viewers FROM video_polls
+"""
+
+RESOLVE_LIVE_CHATS_SQL = """
+SELECT poll_id, video_id, polled_at, nullif(items[1].liveStreamingDetails.activeLiveChatId, '') AS live_chat_id,
+       nullif(items[1].liveStreamingDetails.activeLiveChatId, '') IS NOT NULL AS capturable
+FROM video_polls
+"""
+
+VIDEO_DETAILS_SQL = """
+SELECT poll_id, video_id, coalesce(items[1].snippet.title, 'Title not found') AS title,
+       nullif(items[1].snippet.channelId, '') AS channel_id,
+       CASE WHEN nullif(items[1].snippet.channelId, '') IS NULL THEN 'Channel ID not found' END AS error
+FROM video_polls
+"""
+
+VIEWER_TIMELINE_SQL = f"""
+SELECT video_id, date_trunc('minute', polled_at) AS minute, count(*) AS polls,
+       max(v) AS max_viewers, min(v) AS min_viewers
+FROM (SELECT video_id, polled_at, {_VIEWERS_SQL} AS v,
+             items[1].snippet.liveBroadcastContent AS state FROM video_polls)
+WHERE state = 'live' AND v IS NOT NULL
+GROUP BY ALL
+"""

@@ -119,3 +119,20 @@ def ingest_chat_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_event_mix(spark: SparkSession, folder: str) -> DataFrame:
     return IG.page_event_mix(I.table(spark, folder, "chat_pages"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.
+
+PAGE_EVENT_MIX_SQL = """
+WITH items AS (SELECT video_id, unnest(items) AS it FROM chat_pages)
+SELECT p.video_id, pages, empty_pages, items, text_items, other_events,
+       items - coalesce(ids, 0) AS repeated_items
+FROM (SELECT video_id, count(*) AS pages,
+             count(*) FILTER (WHERE items IS NULL OR len(items) = 0) AS empty_pages,
+             sum(coalesce(len(items), 0)) AS items,
+             sum(coalesce(len(list_filter(items, lambda x: x.snippet.textMessageDetails IS NOT NULL)), 0)) AS text_items,
+             sum(coalesce(len(list_filter(items, lambda x: x.snippet.type <> 'textMessageEvent')), 0)) AS other_events
+      FROM chat_pages GROUP BY video_id) p
+LEFT JOIN (SELECT video_id, count(DISTINCT it.id) AS ids FROM items GROUP BY video_id) i USING (video_id)
+"""
