@@ -3,8 +3,8 @@
 Lines arrive as (file, line_no, line). Classification and field extraction
 are anchored regular expressions (projections). Per-file context (the
 video announced earlier in a producer log, the batch a table row belongs
-to) is found with per-file windows over line numbers; a log file is the
-output of one process run, so its size is bounded by that run.
+to) comes from per-file aggregates or from values carried forward in
+blocks of lines, so no file is ordered whole in one task.
 
 Send payloads are Python dict literals, not JSON. They are read by a small
 literal parser, never evaluated.
@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from chatmood.functions.time import local_stamp, parse_instant, seconds_between
+from chatmood.operators.ordered import last_known, ordered_lag
 
 STAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 STAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
@@ -31,6 +32,8 @@ PRODUCER_LINE = r"(?s)^(" + STAMP + r") - ([A-Z]+) - (.*)$"
 SEND_LINE = r"(?s)^(" + STAMP + r") - INFO - Sent to Kafka: (.*)$"
 ANNOUNCE_LINE = r"^" + STAMP + r" - INFO - Fetching live chat ID for video ID: ([A-Za-z0-9_-]+)$"
 BATCH_LINE = r"^INFO:__main__:([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6})"
+# Lines per block when carrying context forward through a log file.
+LINE_BLOCK = 100_000
 # A printed table row: the message, then four cells split at the last five pipes.
 TABLE_ROW = r"(?s)^\|(.*)\|([^|]*)\|([^|]*)\|([^|]*)\|([^|]*)\|[^|]*$"
 
@@ -186,13 +189,17 @@ def activity_stamps(lines: DataFrame) -> DataFrame:
 
 
 def cadence_gaps(stamps: DataFrame) -> DataFrame:
-    """Seconds between consecutive distinct instants of each file."""
-    w = Window.partitionBy("file").orderBy("ts")
-    g = (stamps.withColumn("from_ts", F.lag("ts").over(w))
-         .withColumn("gap_no", (F.row_number().over(w) - 1).cast("int")))
-    return (g.filter(F.col("from_ts").isNotNull())
-            .select("file", "gap_no", "from_ts", F.col("ts").alias("to_ts"),
-                    seconds_between("from_ts", "ts").alias("gap_s")))
+    """Seconds between consecutive distinct instants of each file.
+
+    The previous instant comes from an hour-blocked lag, so a long file is
+    ordered hour by hour rather than in one task.
+    """
+    hour = F.floor(F.unix_seconds("ts") / F.lit(3600))
+    g = ordered_lag(stamps, ["file"], "ts", hour)
+    return (g.filter(F.col("_prev").isNotNull())
+            .select("file", (F.col("_pos") - 1).cast("int").alias("gap_no"),
+                    F.col("_prev").alias("from_ts"), F.col("ts").alias("to_ts"),
+                    seconds_between("_prev", "ts").alias("gap_s")))
 
 
 def mean_gap(stamps: DataFrame) -> DataFrame:
@@ -212,21 +219,20 @@ def batch_table_rows(lines: DataFrame) -> DataFrame:
     """Rows of the tables printed after each batch stamp in batch logs.
 
     A batch's table runs from its stamp line to the next blank or stamp
-    line; its first pipe line is the header.
+    line; its first pipe line is the header. The last stamp and blank line
+    before each line are carried forward in blocks of line numbers, so a
+    long log is never ordered in one task.
     """
     logs = lines.filter(is_batch_log(F.col("file")))
     stamp_text = F.regexp_extract("line", BATCH_LINE, 1)
     is_stamp = F.col("line").rlike(BATCH_LINE)
-    marked = logs.select(
-        "file", "line_no", "line",
-        F.when(is_stamp, F.col("line_no")).alias("_stamp_line"),
-        F.when(is_stamp, local_stamp(stamp_text, BATCH_STAMP_PATTERN)).alias("_stamp_ts"),
-        F.when(F.trim(F.col("line")) == "", F.col("line_no")).alias("_blank_line"))
-    w = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    ctx = (marked
-           .withColumn("_batch", F.last("_stamp_line", ignorenulls=True).over(w))
-           .withColumn("batch_ts", F.last("_stamp_ts", ignorenulls=True).over(w))
-           .withColumn("_blank", F.last("_blank_line", ignorenulls=True).over(w)))
+    stamp = F.when(is_stamp, F.struct(F.col("line_no").alias("line_no"),
+                                      local_stamp(stamp_text, BATCH_STAMP_PATTERN).alias("ts")))
+    blank = F.when(F.trim(F.col("line")) == "", F.col("line_no"))
+    block = F.floor(F.col("line_no") / F.lit(LINE_BLOCK))
+    ctx = (last_known(logs, ["file"], ["line_no"], block, {"_stamp": stamp, "_blank": blank})
+           .withColumn("_batch", F.col("_stamp.line_no"))
+           .withColumn("batch_ts", F.col("_stamp.ts")))
     pipes = ctx.filter(F.col("line").startswith("|") & F.col("_batch").isNotNull()
                        & (F.col("_blank").isNull() | (F.col("_blank") < F.col("_batch"))))
     bw = Window.partitionBy("file", "_batch").orderBy("line_no")
@@ -304,7 +310,8 @@ def end_to_end_latency(lines: DataFrame) -> DataFrame:
     An as-of match: a batch row takes the latest send of the same run and
     text published at or before the batch time. Sends and rows are merged
     into one stream per (run, text), ordered by time with sends first at a
-    tie, and the last send time is carried forward; no pairs are formed.
+    tie, and the last send time is carried forward hour block by hour
+    block; no pairs are formed and no (run, text) is sorted in one task.
     """
     rows = batch_table_rows(lines).select(
         run_of(F.col("file")).alias("run"), F.col("message").alias("_m"),
@@ -316,10 +323,10 @@ def end_to_end_latency(lines: DataFrame) -> DataFrame:
                          pub.alias("_t"), F.lit(0).alias("_kind"),
                          F.lit(None).cast("long").alias("_line")).filter(F.col("_t").isNotNull())
     both = rows.unionByName(sends)
-    w = (Window.partitionBy("run", "_m").orderBy("_t", "_kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    last_send = F.last(F.when(F.col("_kind") == 0, F.col("_t")), ignorenulls=True).over(w)
-    matched = (both.withColumn("_send", last_send).filter(F.col("_kind") == 1)
+    hour = F.floor(F.unix_seconds("_t") / F.lit(3600))
+    carried = last_known(both, ["run", "_m"], ["_t", "_kind"], hour,
+                         {"_send": F.when(F.col("_kind") == 0, F.col("_t"))})
+    matched = (carried.filter(F.col("_kind") == 1)
                .withColumn("_lat", seconds_between("_send", "_t")))
     all_runs = rows.select("run").distinct()
     agg = matched.groupBy("run").agg(

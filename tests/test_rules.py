@@ -173,3 +173,23 @@ def test_gap_sessions_match_sequential_runs(spark, events):
         for i, run in enumerate(runs):
             expected[(k, i + 1)] = (run[0], run[-1], len(run))
     assert got == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 60), st.one_of(st.none(), st.integers(0, 9))),
+                min_size=1, max_size=50, unique_by=lambda t: (t[0], t[1])))
+def test_blocked_carry_forward_and_lag_match_sequential_scans(spark, data):
+    from chatmood.operators.ordered import last_known, ordered_lag
+    df = spark.createDataFrame(data, "k int, o int, v int")
+    block = F.floor(F.col("o") / 7)
+    got = {(r.k, r.o): r.last for r in
+           last_known(df, ["k"], ["o"], block, {"last": F.col("v")}).collect()}
+    lag = {(r.k, r.o): (r._prev, r._pos) for r in ordered_lag(df, ["k"], "o", block).collect()}
+    for k in {d[0] for d in data}:
+        seq = sorted((o, v) for kk, o, v in data if kk == k)
+        last, prev = None, None
+        for i, (o, v) in enumerate(seq):
+            last = v if v is not None else last
+            assert got[(k, o)] == last
+            assert lag[(k, o)] == (prev, i + 1)
+            prev = o
