@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from chatmood.functions import labels as L
 from chatmood.functions import text as TX
-from chatmood.operators.scoring import scoring_lexicon, with_clean_text
+from chatmood.operators.scoring import BROADCAST_LEXICON_ROWS, scoring_lexicon, with_clean_text
 
 
 def lexicon_features(texts: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +33,8 @@ def lexicon_features(texts: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, D
     toks = (with_clean_text(texts.select("message").distinct())
             .select("message", F.explode(TX.valence_tokens("valence_text")).alias("tok")))
     hits = (toks.join(lex, F.col("tok") == F.col("_w"))
-            .join(F.broadcast(words), F.col("tok") == F.col("word"))
+            .join(F.broadcast(words) if n_words <= BROADCAST_LEXICON_ROWS else words,
+                  F.col("tok") == F.col("word"))
             .groupBy("message", "idx").agg(F.count(F.lit(1)).cast("double").alias("c")))
     sparse = hits.groupBy("message").agg(F.map_from_entries(F.collect_list(F.struct("idx", "c"))).alias("_m"))
     dense = F.transform(F.sequence(F.lit(0), F.lit(max(n_words - 1, 0))),

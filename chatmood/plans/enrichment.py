@@ -14,10 +14,12 @@ from chatmood.session import fresh_path
 
 def decode_chat_wire(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed record once, decoded, validated and given a reject
-    reason; the rejects are also written to a quarantine table."""
-    decoded = I.decoded(spark, folder)
-    quarantine = fresh_path(spark, "quarantine")
-    D.rejected_records(decoded).write.mode("overwrite").parquet(quarantine)
+    reason. The decoded table is written once; the quarantine of rejects is
+    a filtered copy of it, so the JSON is parsed a single time."""
+    base = fresh_path(spark, "decoded")
+    I.decoded(spark, folder).write.mode("overwrite").parquet(base + "/records")
+    decoded = spark.read.parquet(base + "/records")
+    D.rejected_records(decoded).write.mode("overwrite").parquet(base + "/quarantine")
     return decoded
 
 

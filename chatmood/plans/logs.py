@@ -75,15 +75,18 @@ def producer_issue_summary(spark: SparkSession, folder: str) -> DataFrame:
 def legacy_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Old job's printed final labels against this engine's labels.
 
-    Distinct printed texts are labeled once and joined back by text.
+    Printed rows are counted per (text, old label) first, so a text printed
+    thousands of times joins its label as one row; distinct texts are
+    labeled once.
     """
     rows = LG.batch_table_rows(_lines(spark, folder)).filter(~is_blank("message"))
-    texts = rows.select("message").distinct()
+    per_text = rows.groupBy("message", "legacy_final").agg(F.count(F.lit(1)).alias("_n"))
+    texts = per_text.select("message").distinct()
     labeled = label_texts(texts, I.lexicon(spark, folder), ["message"]).select(
         "message", "final_sentiment")
-    return (rows.join(labeled, "message")
-            .groupBy(F.col("legacy_final"), F.col("final_sentiment"))
-            .agg(F.count(F.lit(1)).alias("n")))
+    return (per_text.join(labeled, "message")
+            .groupBy("legacy_final", "final_sentiment")
+            .agg(F.sum("_n").alias("n")))
 
 
 def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

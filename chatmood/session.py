@@ -42,6 +42,11 @@ def apply_defaults(spark: SparkSession) -> None:
     # Top-k per group keeps each group's first rows in every map task before
     # the shuffle; raise the bound so per-video histories of 10,000 rows get it.
     spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10000")
+    # Streaming dedup state grows with distinct texts; keep it off the heap.
+    key = "spark.sql.streaming.stateStore.providerClass"
+    rocks = SESSION_DEFAULTS[key]
+    if spark.conf.get(key, None) != rocks:
+        spark.conf.set(key, rocks)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
