@@ -85,11 +85,11 @@ def distinct_deliveries(records: DataFrame) -> DataFrame:
 def decode_chat_wire(wire: DataFrame) -> DataFrame:
     """Every landed record once, decoded and validated.
 
-    Decoding is a map-side projection and runs before the dedup, so the
-    dedup's shuffle carries only the decoded fields a query reads (column
-    pruning reaches through it), never the raw JSON bytes.
+    The dedup runs on the raw rows and decoding after it, so JSON is parsed
+    once per record (not per delivered copy) and spread over the shuffle
+    partitions rather than over however many splits the landed files have.
     """
-    return distinct_deliveries(decode_records(wire))
+    return decode_records(distinct_deliveries(wire))
 
 
 def valid_records(decoded: DataFrame) -> DataFrame:
