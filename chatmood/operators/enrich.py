@@ -8,7 +8,6 @@ all videos, done by the stream's state store).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chatmood.operators.dedup import first_arrival
 from chatmood.operators.scoring import (DEFAULT_RULES, ScoringRules, label_texts,

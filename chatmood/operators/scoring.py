@@ -73,9 +73,6 @@ class ScoringRules:
 
 DEFAULT_RULES = ScoringRules()
 
-CLEAN_COLUMNS = ("valence_text", "polarity_text", "tokens", "content_tokens", "content_text")
-SCORE_COLUMNS = ("valence_score", "valence_sentiment", "polarity_score", "polarity_sentiment")
-
 
 def _dec(v: str) -> Column:
     return F.lit(v).cast(DEC)
