@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 
 from chatmood.operators import ingest as IG
 from chatmood.plans import inputs as I
-from chatmood.session import fresh_path
+from chatmood.session import apply_defaults, fresh_path
 from chatmood.streaming import jobs as J
 
 
+def _fresh(spark: SparkSession, name: str) -> str:
+    apply_defaults(spark)
+    return fresh_path(spark, name)
+
+
 def _wait(queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -28,7 +33,7 @@ def run_enrichment(spark: SparkSession, folder: str, max_files_per_trigger: int
                    glob: str = "chat_wire.parquet") -> dict:
     """Run the enrichment stream over a folder of landed chat files and
     return the paths of its store, audit, quarantine and checkpoint."""
-    base = fresh_path(spark, "enrich-stream")
+    base = _fresh(spark, "enrich-stream")
     paths = {k: os.path.join(base, k) for k in ("store", "audit", "quarantine", "checkpoint")}
     wire = J.read_chat_stream(spark, folder, glob, max_files_per_trigger)
     _wait(J.start_enrichment(spark, wire, I.lexicon(spark, folder), paths["store"],
@@ -46,7 +51,7 @@ def live_tail_stream(spark: SparkSession, folder: str) -> DataFrame:
     deliveries, with repeats removed, are exactly the stored rows."""
     store = run_enrichment(spark, folder)["store"]
     schema = spark.read.parquet(store).schema
-    out = fresh_path(spark, "tail")
+    out = _fresh(spark, "tail")
     tail = J.read_store_stream(spark, store, schema).select(
         "message", "video_id", "event_time", "final_sentiment", "batch_id")
     q = J._start(tail.writeStream.format("parquet").option("path", out), out + "-checkpoint",
@@ -60,7 +65,7 @@ def stream_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running final-label counts over the stored rows as they stream in."""
     store = run_enrichment(spark, folder)["store"]
     schema = spark.read.parquet(store).schema
-    out = fresh_path(spark, "sentiment-counts")
+    out = _fresh(spark, "sentiment-counts")
     agg = J.sentiment_count_stream(J.read_store_stream(spark, store, schema))
     J.start_complete_aggregate(agg, out, out + "-checkpoint").awaitTermination()
     return J.three_labels(spark.read.parquet(out), spark)
@@ -68,7 +73,7 @@ def stream_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_chat_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-video, per-minute chat counts from the landed stream."""
-    out = fresh_path(spark, "chat-rate")
+    out = _fresh(spark, "chat-rate")
     agg = J.chat_rate_stream(J.read_chat_stream(spark, folder, "chat_wire.parquet"))
     J.start_complete_aggregate(agg, out, out + "-checkpoint").awaitTermination()
     return spark.read.parquet(out)
@@ -76,7 +81,7 @@ def stream_chat_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of rejected records per reason."""
-    out = fresh_path(spark, "rejects")
+    out = _fresh(spark, "rejects")
     agg = J.reject_monitor_stream(J.read_chat_stream(spark, folder, "chat_wire.parquet"))
     J.start_complete_aggregate(agg, out, out + "-checkpoint").awaitTermination()
     return spark.read.parquet(out)
@@ -85,7 +90,7 @@ def stream_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
 def latest_viewers(spark: SparkSession, folder: str) -> DataFrame:
     """The live gauge: each video's latest viewer count, kept by a
     streaming aggregate over polls as they land."""
-    out = fresh_path(spark, "latest-viewers")
+    out = _fresh(spark, "latest-viewers")
     agg = J.latest_viewer_stream(J.read_poll_stream(spark, folder, "video_polls.parquet"))
     J.start_complete_aggregate(agg, out, out + "-checkpoint").awaitTermination()
     return spark.read.parquet(out).select("video_id", "polled_at", "viewers", "poll_id")
@@ -94,7 +99,7 @@ def latest_viewers(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_within(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records with repeats of a text per video dropped only within a
     ten-minute event-time horizon."""
-    out = fresh_path(spark, "dedup-within")
+    out = _fresh(spark, "dedup-within")
     kept = J.dedup_within_stream(J.read_chat_stream(spark, folder, "chat_wire.parquet"))
     q = J._start(kept.writeStream.format("parquet").option("path", out), out + "-checkpoint", None)
     q.awaitTermination()
@@ -106,7 +111,7 @@ def ingest_chat_pages(spark: SparkSession, folder: str) -> DataFrame:
     capture limits. Rejects go to a quarantine table, valid records are
     published as keyless JSON and a per-video report is written."""
     pages = I.table(spark, folder, "chat_pages")
-    base = fresh_path(spark, "ingest")
+    base = _fresh(spark, "ingest")
     IG.ingest_pages(pages).write.mode("overwrite").parquet(base + "/candidates")
     cand = spark.read.parquet(base + "/candidates")
     cand.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(base + "/quarantine")
