@@ -77,3 +77,36 @@ def gap_sessions(df: DataFrame, keys: list[str], time_col: str, gap_seconds: int
             .groupBy(*keys, "session_no")
             .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
                  F.sum("_n").alias("records")))
+
+
+def unseen_messages(incoming: DataFrame, feed: DataFrame, keys=("video_id",)) -> DataFrame:
+    """Incoming rows whose (message, published_at) pair is not already in
+    the feed of the same key; repeats inside ``incoming`` are kept."""
+    shown = feed.select(*keys, "message", "published_at").distinct()
+    cond = [incoming[k].eqNullSafe(shown[k]) for k in keys] + [
+        incoming.message == shown.message, incoming.published_at == shown.published_at]
+    return incoming.join(shown, on=cond, how="left_anti")
+
+
+def merge_feed(feed: DataFrame, incoming: DataFrame, keys=("video_id",)) -> DataFrame:
+    """The feed followed by the incoming rows it does not show yet, each
+    tagged with its origin."""
+    fresh = unseen_messages(incoming, feed, keys)
+    return (feed.withColumn("origin", F.lit("feed"))
+            .unionByName(fresh.withColumn("origin", F.lit("incoming"))))
+
+
+def sentiment_counts(stored: DataFrame, label: str = "final_sentiment") -> DataFrame:
+    """Exactly three rows, one per label, with zero counts kept; other label
+    values are left out."""
+    return stored.agg(*label_counts(label)).unpivot([], list(L.LABELS), "sentiment", "n") \
+        .select("sentiment", "n")
+
+
+def sentiment_share(counts: DataFrame) -> DataFrame:
+    """Each label's count, the total and its percentage; no rows when the
+    total is zero. ``counts`` has three rows, so the total window is tiny."""
+    total = F.sum("n").over(Window.partitionBy())
+    return (counts.withColumn("total", total)
+            .filter(F.col("total") > 0)
+            .select("sentiment", "n", "total", pct(F.col("n"), F.col("total")).alias("pct")))

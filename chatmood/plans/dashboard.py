@@ -173,29 +173,17 @@ def merge_feed(spark: SparkSession, folder: str) -> DataFrame:
     feed = chat_history(spark, folder).select("video_id", *DISPLAY)
     latest = latest_messages(spark, folder)
     incoming = latest.select("video_id", *display_fields(latest))
-    fresh = incoming.join(
-        feed.select("video_id", "message", "published_at").distinct(),
-        on=[incoming.video_id.eqNullSafe(feed.video_id),
-            incoming.message == feed.message, incoming.published_at == feed.published_at],
-        how="left_anti")
-    return (feed.withColumn("origin", F.lit("feed"))
-            .unionByName(fresh.withColumn("origin", F.lit("incoming")))
-            .select("video_id", "origin", *DISPLAY))
+    return R.merge_feed(feed, incoming).select("video_id", "origin", *DISPLAY)
 
 
 def sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The three final-label counts, zeros kept."""
-    wide = I.stored(spark, folder).agg(*R.label_counts())
-    return wide.unpivot([], list(L.LABELS), "sentiment", "n").select("sentiment", "n")
+    return R.sentiment_counts(I.stored(spark, folder))
 
 
 def sentiment_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each label's count and percentage; no rows when nothing is labeled."""
-    counts = sentiment_counts(spark, folder)
-    total = F.sum("n").over(Window.partitionBy())
-    return (counts.withColumn("total", total)
-            .filter(F.col("total") > 0)
-            .select("sentiment", "n", "total", R.pct(F.col("n"), F.col("total")).alias("pct")))
+    return R.sentiment_share(sentiment_counts(spark, folder))
 
 
 def sentiment_trend(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
