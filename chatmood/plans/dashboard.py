@@ -181,6 +181,12 @@ def sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return R.sentiment_counts(I.stored(spark, folder))
 
 
+def total_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's message total: the sum of the three label counts
+    (rows with any other label would be left out)."""
+    return R.sentiment_counts(I.stored(spark, folder)).agg(F.sum("n").alias("total"))
+
+
 def sentiment_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each label's count and percentage; no rows when nothing is labeled."""
     return R.sentiment_share(sentiment_counts(spark, folder))

@@ -30,14 +30,15 @@ def _wait(queries) -> None:
 
 
 def run_enrichment(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                   glob: str = "chat_wire.parquet") -> dict:
+                   glob: str = "chat_wire.parquet", dedup_keys: tuple = ("message",)) -> dict:
     """Run the enrichment stream over a folder of landed chat files and
     return the paths of its store, audit, quarantine and checkpoint."""
     base = _fresh(spark, "enrich-stream")
     paths = {k: os.path.join(base, k) for k in ("store", "audit", "quarantine", "checkpoint")}
     wire = J.read_chat_stream(spark, folder, glob, max_files_per_trigger)
     _wait(J.start_enrichment(spark, wire, I.lexicon(spark, folder), paths["store"],
-                             paths["audit"], paths["quarantine"], paths["checkpoint"]))
+                             paths["audit"], paths["quarantine"], paths["checkpoint"],
+                             dedup_keys=dedup_keys))
     return paths
 
 
@@ -46,6 +47,19 @@ def enrich_chat_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(run_enrichment(spark, folder)["store"])
 
 
+def enrich_chat_stream_by_video(spark: SparkSession, folder: str) -> DataFrame:
+    """The streaming enrichment of a multi-video deployment: one row per
+    (video, text) for the life of the checkpoint."""
+    return spark.read.parquet(run_enrichment(spark, folder, dedup_keys=("video_id", "message"))["store"])
+
+
+def stream_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The enrichment stream's batch log as a table: per micro-batch, its
+    commit time and up to 20 stored rows with their four labels."""
+    return spark.read.parquet(run_enrichment(spark, folder)["audit"]).select(
+        "batch_id", "committed_at", "rows")
+
+
 def live_tail_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Tail the result store every two seconds into a delivery table; the
     deliveries, with repeats removed, are exactly the stored rows."""
