@@ -15,17 +15,19 @@ moves.
 All arithmetic is in decimals, so sums do not depend on evaluation order
 and the polarity label is decided on the exact mean.
 
-Valence rules (a VADER-style method): a lexicon word starts at its valence;
-each booster one, two or three tokens before it adds its weight times 1,
-0.95 or 0.9 in the direction of the word's sign; a negator among those
-three tokens multiplies by -0.74; with a ``but``, words before the first
-one count half and words after it one and a half; the score of the sum s is
-s / sqrt(s^2 + 15), rounded to four decimals.
-
-Polarity rules (a Pattern-style method): each lexicon word among the
-non-empty content tokens takes its polarity; an intensifier directly before
-it multiplies it (clamped to [-1, 1]); a negator before the word, or before
-its intensifier, multiplies it by -0.5; the score is the mean.
+Valence rules (after Hutto and Gilbert's rule-based valence model, ICWSM
+2014): a lexicon word starts at its valence; each booster one, two or three
+tokens before it adds its weight times 1, 0.95 or 0.9 in the direction of
+the word's sign; a negator among those three tokens multiplies by -0.74;
+with a ``but``, words before the first one count half and words after it
+one and a half; the score of the sum s is s / sqrt(s^2 + 15), rounded to
+four decimals.
+
+Polarity rules (after De Smedt and Daelemans' mean word polarity, JMLR
+2012): each lexicon word among the non-empty content tokens takes its
+polarity; an intensifier directly before it multiplies it (clamped to
+[-1, 1]); a negator before the word, or before its intensifier, multiplies
+it by -0.5; the score is the mean.
 """
 
 from __future__ import annotations
