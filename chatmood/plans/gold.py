@@ -147,3 +147,30 @@ SELECT message, count(*) AS judgements, list_sort(list(DISTINCT label)) AS label
 FROM ({_COUNTED_SQL}) GROUP BY message
 HAVING count(*) >= 2 AND count(DISTINCT label) >= 2
 """
+
+ANNOTATOR_AGREEMENT_SQL = f"""
+WITH per AS (
+  SELECT message, annotator_id, count(*) AS own_n,
+         count(*) FILTER (WHERE label = 'positive') AS own_pos,
+         count(*) FILTER (WHERE label = 'negative') AS own_neg,
+         count(*) FILTER (WHERE label = 'neutral') AS own_neu
+  FROM ({_COUNTED_SQL}) GROUP BY message, annotator_id),
+others AS (
+  SELECT *, sum(own_pos) OVER m - own_pos AS o_pos, sum(own_neg) OVER m - own_neg AS o_neg,
+         sum(own_neu) OVER m - own_neu AS o_neu
+  FROM per WINDOW m AS (PARTITION BY message)),
+tops AS (
+  SELECT *, greatest(o_pos, o_neg, o_neu) AS top,
+         (o_pos = greatest(o_pos, o_neg, o_neu))::INT + (o_neg = greatest(o_pos, o_neg, o_neu))::INT
+         + (o_neu = greatest(o_pos, o_neg, o_neu))::INT AS hits
+  FROM others),
+judged AS (
+  SELECT annotator_id, own_n,
+         CASE WHEN top > 0 AND hits = 1 THEN own_n ELSE 0 END AS comparable,
+         CASE WHEN top = 0 OR hits > 1 THEN 0
+              WHEN o_pos = top THEN own_pos WHEN o_neg = top THEN own_neg ELSE own_neu END AS agreed
+  FROM tops)
+SELECT annotator_id, sum(own_n) AS judgements, sum(comparable) AS comparable, sum(agreed) AS agreed,
+       CASE WHEN sum(comparable) > 0 THEN sum(agreed) / sum(comparable) END AS agreement_rate
+FROM judged GROUP BY annotator_id
+"""

@@ -135,3 +135,62 @@ FROM (SELECT file, lag(ts) OVER (PARTITION BY file ORDER BY ts) AS from_ts, ts A
       FROM ({_STAMPS_SQL}))
 WHERE from_ts IS NOT NULL
 """
+
+PRODUCER_ISSUE_SUMMARY_SQL = r"""
+SELECT file, kind, count(*) AS lines, min(ts) AS first_ts, max(ts) AS last_ts
+FROM (
+  SELECT file,
+         CASE WHEN NOT stamped THEN 'unstamped'
+              WHEN level = 'INFO' AND starts_with(text, 'Sent to Kafka: ') THEN 'send'
+              WHEN level = 'INFO' AND starts_with(text, 'Fetching live chat ID for video ID: ') THEN 'announce'
+              WHEN level = 'WARNING' AND starts_with(text, 'Message skipped due to missing') THEN 'skipped_event'
+              WHEN level = 'ERROR' AND starts_with(text, 'Missing or empty key') THEN 'missing_key'
+              WHEN level = 'WARNING' AND starts_with(text, 'Invalid data skipped:') THEN 'invalid_skipped'
+              WHEN level = 'ERROR' AND starts_with(text, 'Rate limit exceeded') THEN 'rate_limited'
+              ELSE 'other' END AS kind,
+         CASE WHEN stamped THEN try_strptime(stamp, '%Y-%m-%d %H:%M:%S') - INTERVAL 8 HOUR END AS ts
+  FROM (SELECT file,
+               regexp_full_match(line, '([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) - ([A-Z]+) - (.*)', 's') AS stamped,
+               regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) - ([A-Z]+) - ', 1) AS stamp,
+               regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) - ([A-Z]+) - ', 2) AS level,
+               regexp_extract(line, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} - [A-Z]+ - (.*)$', 1, 's') AS text
+        FROM log_lines WHERE file = 'producer.log' OR file LIKE '%/producer.log'))
+GROUP BY file, kind
+"""
+
+_SENDS_SQL = r"""
+SELECT file, try_strptime(substr(line, 1, 19), '%Y-%m-%d %H:%M:%S') - INTERVAL 8 HOUR AS ts
+FROM log_lines
+WHERE regexp_full_match(line, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} - INFO - Sent to Kafka: .*', 's')
+"""
+
+MESSAGES_PER_LOG_SQL = f"""
+SELECT f.file, coalesce(n, 0) AS messages
+FROM (SELECT DISTINCT file FROM log_lines) f
+LEFT JOIN (SELECT file, count(*) AS n FROM ({_SENDS_SQL}) GROUP BY file) s USING (file)
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH runs AS (SELECT DISTINCT regexp_extract(file, '^(.*)/[^/]*$', 1) AS run FROM log_lines),
+sends AS (SELECT regexp_extract(file, '^(.*)/[^/]*$', 1) AS run, count(*) AS messages,
+                 min(ts) AS first_send, max(ts) AS last_send
+          FROM ({_SENDS_SQL}) WHERE file = 'producer.log' OR file LIKE '%/producer.log' GROUP BY 1),
+batches AS (SELECT regexp_extract(file, '^(.*)/[^/]*$', 1) AS run, count(*) AS batches,
+                   min(ts) AS b0, max(ts) AS b1
+            FROM ({_STAMPS_SQL}) WHERE file = 'spark.log' OR file LIKE '%/spark.log' GROUP BY 1)
+SELECT run, coalesce(messages, 0) AS messages, first_send, last_send,
+       (epoch_us(last_send) - epoch_us(first_send)) / 1e6 AS message_span_s,
+       coalesce(batches, 0) AS batches, (epoch_us(b1) - epoch_us(b0)) / 1e6 AS batch_span_s,
+       CASE WHEN batches >= 2 THEN round((((epoch_us(b1) - epoch_us(b0)) / 1e6) / (batches - 1))::DECIMAL(38, 10), 2)::DOUBLE END
+         AS mean_batch_gap_s
+FROM runs LEFT JOIN sends USING (run) LEFT JOIN batches USING (run)
+"""
+
+THROUGHPUT_SQL = f"""
+SELECT run,
+       CASE WHEN message_span_s IS NOT NULL AND message_span_s <> 0 THEN 60.0 * messages / message_span_s END
+         AS messages_per_min,
+       CASE WHEN batch_span_s IS NOT NULL AND batch_span_s <> 0 THEN 60.0 * batches / batch_span_s END
+         AS batches_per_min
+FROM ({RUN_SUMMARY_SQL})
+"""

@@ -10,7 +10,7 @@ from chatmood.operators import metadata as MD
 from chatmood.operators import reports as R
 from chatmood.operators.store import upsert_video_dimension
 from chatmood.plans import inputs as I
-from chatmood.plans.enrichment import BLANK_CLASS_SQL
+from chatmood.plans.enrichment import BLANK_CLASS_SQL, VALID_RECORDS_SQL
 from chatmood.session import fresh_path
 
 
@@ -137,3 +137,61 @@ FROM (SELECT video_id, polled_at, {_VIEWERS_SQL} AS v,
 WHERE state = 'live' AND v IS NOT NULL
 GROUP BY ALL
 """
+
+LATEST_VIEWERS_SQL = f"""
+SELECT video_id, polled_at, viewers, poll_id
+FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY polled_at DESC, poll_id DESC) AS rn
+      FROM ({VIEWER_COUNTS_SQL}))
+WHERE rn = 1
+"""
+
+STREAM_LIFECYCLE_SQL = f"""
+SELECT video_id,
+       min(polled_at) FILTER (WHERE state = 'live') AS first_live_at,
+       max(polled_at) FILTER (WHERE state = 'live') AS last_live_at,
+       min(ended) AS ended_at,
+       (epoch_us(max(polled_at) FILTER (WHERE state = 'live'))
+        - epoch_us(min(polled_at) FILTER (WHERE state = 'live'))) / 1e6 AS live_s,
+       max(viewers) FILTER (WHERE state = 'live') AS peak_viewers,
+       count(*) AS polls
+FROM (SELECT video_id, polled_at, items[1].snippet.liveBroadcastContent AS state,
+             try_cast(nullif(items[1].liveStreamingDetails.actualEndTime, '') AS TIMESTAMPTZ) AS ended,
+             coalesce({_VIEWERS_SQL}, 0) AS viewers
+      FROM video_polls)
+GROUP BY video_id
+"""
+
+VIDEO_INFO_SQL = """
+WITH latest AS (
+  SELECT video_id, coalesce(items[1].snippet.title, 'Title not found') AS title,
+         nullif(items[1].snippet.channelId, '') AS channel_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY polled_at DESC, poll_id DESC) AS rn
+        FROM video_polls) WHERE rn = 1),
+logos AS (
+  SELECT channel_id,
+         coalesce(nullif(items[1].snippet.thumbnails['maxres'].url, ''),
+                  nullif(items[1].snippet.thumbnails['high'].url, ''),
+                  nullif(items[1].snippet.thumbnails['medium'].url, ''),
+                  nullif(items[1].snippet.thumbnails['default'].url, '')) AS logo_url
+  FROM (SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY fetched_at DESC) AS rn
+        FROM channel_pages) WHERE rn = 1)
+SELECT video_id, title, channel_id, logo_url,
+       CASE WHEN channel_id IS NULL THEN 'Channel ID not found' END AS error
+FROM latest LEFT JOIN logos USING (channel_id)
+"""
+
+ENGAGEMENT_VS_VIEWERS_SQL = f"""
+WITH chat AS MATERIALIZED (
+  SELECT video_id, date_trunc('minute', event_time) AS minute, count(*) AS messages
+  FROM ({VALID_RECORDS_SQL}) WHERE video_id IS NOT NULL GROUP BY ALL),
+polls AS (SELECT video_id, timezone('UTC', polled_at) AS polled_at, poll_id, viewers
+          FROM ({VIEWER_COUNTS_SQL})),
+best AS (
+  SELECT c.video_id, c.minute, p.viewers,
+         row_number() OVER (PARTITION BY c.video_id, c.minute ORDER BY p.polled_at DESC, p.poll_id DESC) AS rn
+  FROM chat c JOIN polls p ON p.video_id = c.video_id
+   AND p.polled_at < c.minute + INTERVAL 60 SECOND AND p.polled_at >= c.minute - INTERVAL 10 MINUTE)
+SELECT c.video_id, c.minute, c.messages, b.viewers,
+       CASE WHEN b.viewers > 0 THEN 1000.0 * c.messages / b.viewers END AS per_1k_viewers
+FROM chat c LEFT JOIN (SELECT * FROM best WHERE rn = 1) b USING (video_id, minute)
+"""
