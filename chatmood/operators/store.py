@@ -1,15 +1,14 @@
 """Result-store maintenance: re-scoring merges and dimension upserts.
 
-Tables are plain Parquet folders. A merge never edits files in place: it
-writes a new version folder, copying unchanged rows as they are, and
-returns its path, so readers of the previous version are never disturbed
-and a failed merge leaves the old version intact.
+Tables are plain Parquet folders. The result table is bucketed by a hash of
+its key, so a re-scoring merge replaces only the bucket folders holding
+changed rows (staged first, then swapped in by a dynamic partition
+overwrite) and leaves every other file alone. The video dimension is kept
+as per-attribute stamps, so merging is a ``max`` and any order converges.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,35 +19,57 @@ RESCORED = ("valence_score", "valence_sentiment", "polarity_score", "polarity_se
             "sentiment_match", "final_sentiment")
 
 
-def _next_version(path: str) -> str:
-    return path.rstrip("/") + "-v" + uuid.uuid4().hex[:8]
+# Buckets of the result table: a merge rewrites only the buckets it touches.
+STORE_BUCKETS = 64
+
+
+def store_bucket(buckets: int = STORE_BUCKETS) -> F.Column:
+    """The bucket of a stored row, a hash of its (video_id, message) key."""
+    return F.pmod(F.xxhash64("video_id", "message"), F.lit(buckets)).cast("int")
+
+
+def write_store(stored: DataFrame, path: str, buckets: int = STORE_BUCKETS) -> None:
+    """Write stored rows as a result table bucketed by key, none marked changed."""
+    (stored.withColumn("changed", F.lit(False)).withColumn("bucket", store_bucket(buckets))
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 
-def rescore_and_merge(spark: SparkSession, store_path: str, lexicon: DataFrame) -> str:
+def rescore_and_merge(spark: SparkSession, store_path: str, lexicon: DataFrame,
+                      staging_path: str) -> str:
     """Re-score every stored (video_id, message) with ``lexicon`` and merge
-    the rows whose scores or labels changed; returns the new version's path.
+    the rows whose scores or labels changed into the table at ``store_path``.
 
-    Rows are matched on (video_id, message); none is added or removed. A
-    ``changed`` flag marks rows that differ from the stored version, so a
-    rerun with the same lexicon marks nothing.
+    Rows are matched on (video_id, message); none is added or removed. The
+    new content of only the touched buckets (those holding a changed row,
+    or a row still marked changed by the previous merge) is staged first and
+    then replaces just those bucket folders; every other file of the table
+    is left as it is. A rerun with the same lexicon marks nothing changed.
     """
     stored = spark.read.parquet(store_path)
-    base = [c for c in stored.columns if c not in RESCORED and c != "changed"
-            and c not in ("valence_text", "polarity_text", "tokens", "content_tokens",
-                          "content_text")]
+    derived = ("valence_text", "polarity_text", "tokens", "content_tokens", "content_text")
+    base = [c for c in stored.columns if c not in RESCORED and c not in derived and c != "changed"]
     fresh = label_texts(stored.select(*base), lexicon, ["video_id", "message"])
-    old = stored.select("video_id", "message", *[F.col(c).alias("_old_" + c) for c in RESCORED])
+    old = stored.select("video_id", "message", F.col("changed").alias("_was_changed"),
+                        *[F.col(c).alias("_old_" + c) for c in RESCORED])
     joined = fresh.join(old, on=[fresh.video_id.eqNullSafe(old.video_id),
-                                 fresh.message == old.message], how="inner").drop(old.video_id, old.message)
+                                 fresh.message == old.message], how="inner") \
+        .drop(old.video_id).drop(old.message)
     differs = None
     for c in RESCORED:
         d = ~F.col(c).eqNullSafe(F.col("_old_" + c))
         differs = d if differs is None else differs | d
-    merged = joined.withColumn("changed", differs).drop(*["_old_" + c for c in RESCORED])
-    out = _next_version(store_path)
-    merged.select(*stored.columns if "changed" in stored.columns else [*stored.columns, "changed"]) \
-        .write.mode("overwrite").parquet(out)
-    return out
+    merged = joined.withColumn("changed", differs)
+    # Bucket ids are bounded by the bucket count, so they may come to the driver.
+    touched = [r.bucket for r in merged.filter(F.col("changed") | F.col("_was_changed"))
+               .select("bucket").distinct().collect()]
+    if not touched:
+        return store_path
+    rewrite = merged.filter(F.col("bucket").isin(touched)).select(*stored.columns)
+    rewrite.write.mode("overwrite").partitionBy("bucket").parquet(staging_path)
+    staged = spark.read.schema(stored.schema).parquet(staging_path)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(store_path))
+    return store_path
 
 
 def upsert_video_dimension(spark: SparkSession, polls: DataFrame, out_path: str,

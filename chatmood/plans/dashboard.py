@@ -227,12 +227,13 @@ def channel_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rescore_store_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the stored rows, re-score them with the current lexicon and
-    merge only the changed rows back; returns the merged table."""
-    from chatmood.operators.store import rescore_and_merge
+    """Write the stored rows as a bucketed result table, re-score them with
+    the current lexicon and merge only the changed rows back; returns the
+    merged table."""
+    from chatmood.operators.store import rescore_and_merge, write_store
     store = fresh_path(spark, "store")
-    I.stored(spark, folder).write.mode("overwrite").parquet(store)
-    merged_path = rescore_and_merge(spark, store, I.lexicon(spark, folder))
-    return spark.read.parquet(merged_path).select(
+    write_store(I.stored(spark, folder), store)
+    rescore_and_merge(spark, store, I.lexicon(spark, folder), store + "-staging")
+    return spark.read.parquet(store).select(
         "video_id", "message", "valence_score", "valence_sentiment", "polarity_score",
         "polarity_sentiment", "sentiment_match", "final_sentiment", "changed")

@@ -133,3 +133,40 @@ def test_enrichment_plan_is_one_shuffle_and_jvm_only(spark):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     # the dedup of deliveries and the per-video first arrival are the only exchanges
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_merge_after_a_lexicon_change_touches_only_changed_buckets(spark, w):
+    import glob
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from chatmood.operators.enrich import enrich_by_video
+    from chatmood.operators.store import rescore_and_merge, write_store
+
+    base = tempfile.mkdtemp(prefix="store-merge-")
+    store = os.path.join(base, "store")
+    valid, lexicon = I.valid(spark, folder(SF)), I.lexicon(spark, folder(SF))
+    write_store(enrich_by_video(valid, lexicon), store)
+    before = {f: os.path.getmtime(f) for f in glob.glob(store + "/bucket=*/*.parquet")}
+
+    changed_lexicon = lexicon.withColumn(
+        "valence", F.when(F.col("word") == "awful", F.lit(3.5).cast("decimal(3,1)")).otherwise(F.col("valence")))
+    rescore_and_merge(spark, store, changed_lexicon, os.path.join(base, "staging-1"))
+    merged = spark.read.parquet(store)
+    expected = enrich_by_video(valid, changed_lexicon).select("video_id", "message", "valence_score",
+                                                              "final_sentiment")
+    got = merged.select("video_id", "message", "valence_score", "final_sentiment")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    flagged = merged.filter("changed").collect()
+    assert flagged and all("awful" in r.valence_text.split() for r in flagged)
+    touched = {r.bucket for r in flagged}
+    after = {f: os.path.getmtime(f) for f in glob.glob(store + "/bucket=*/*.parquet")}
+    for f, t in before.items():
+        bucket = int(f.split("bucket=")[1].split("/")[0])
+        if bucket not in touched:
+            assert after.get(f) == t
+
+    rescore_and_merge(spark, store, changed_lexicon, os.path.join(base, "staging-2"))
+    assert spark.read.parquet(store).filter("changed").count() == 0
