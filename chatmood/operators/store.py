@@ -86,3 +86,22 @@ def upsert_video_dimension(spark: SparkSession, polls: DataFrame, out_path: str,
         stamped = spark.read.parquet(current_path).unionByName(stamped)
     MD.merge_dimension(stamped).write.mode("overwrite").parquet(out_path)
     return out_path
+
+
+def compact_by_date(spark: SparkSession, store_path: str, out_path: str,
+                    rows_per_file: int = 5_000_000) -> str:
+    """Rewrite the stream's per-batch result store by UTC event date.
+
+    Micro-batches leave many small files keyed by batch id; history queries
+    filter on time. Rows are range-partitioned by (date, video, time) so each
+    date folder gets few, large, time-clustered files and a date filter
+    prunes whole folders; ``maxRecordsPerFile`` caps file size. Rows without
+    an event time go to a null date folder.
+    """
+    stored = spark.read.parquet(store_path)
+    dated = stored.withColumn("event_date", F.to_date("event_time"))
+    (dated.repartitionByRange("event_date", "video_id", "event_time")
+     .sortWithinPartitions("event_date", "video_id", "event_time")
+     .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+     .partitionBy("event_date").parquet(out_path))
+    return out_path

@@ -60,6 +60,14 @@ def stream_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
         "batch_id", "committed_at", "rows")
 
 
+def compact_enriched_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming enrichment, then rewrite its per-batch store by
+    event date for pruned history scans; returns the compacted table."""
+    from chatmood.operators.store import compact_by_date
+    store = run_enrichment(spark, folder)["store"]
+    return spark.read.parquet(compact_by_date(spark, store, store + "-by-date"))
+
+
 def live_tail_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Tail the result store every two seconds into a delivery table; the
     deliveries, with repeats removed, are exactly the stored rows."""
