@@ -165,8 +165,12 @@ def score_texts(df: DataFrame, lexicon: DataFrame, keys: list[str],
     ``keys`` must identify rows uniquely; the aggregation back to one row
     per text groups by every input column, which keeps the input's hash
     partitioning on ``keys`` and so adds no shuffle when the input was
-    just deduplicated on them.
+    just deduplicated on them. Beyond the broadcast limit the lexicon join
+    shuffles tokens; AQE's skew-join split then spreads hot tokens.
     """
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns not in the input: {missing}")
     base = with_clean_text(df, message, rules)
     carried = base.columns
     words = base.select(*carried, TX.valence_tokens("valence_text").alias("_vt"),
