@@ -170,3 +170,20 @@ def test_merge_after_a_lexicon_change_touches_only_changed_buckets(spark, w):
 
     rescore_and_merge(spark, store, changed_lexicon, os.path.join(base, "staging-2"))
     assert spark.read.parquet(store).filter("changed").count() == 0
+
+
+def test_stored_rows_do_not_depend_on_input_order_or_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from chatmood.operators import decode as D
+    from chatmood.operators.enrich import enrich_by_video
+    from chatmood.sources.tables import read_table
+    where = folder("odd")
+    wire = read_table(spark, where, "chat_wire")
+    lexicon = read_table(spark, where, "lexicon")
+    shuffled = wire.repartition(13).orderBy(F.rand(5))
+    a = enrich_by_video(D.valid_records(D.decode_chat_wire(wire)), lexicon)
+    b = enrich_by_video(D.valid_records(D.decode_chat_wire(shuffled)), lexicon)
+    cols = ["video_id", "message", "partition", "offset", "author", "valence_score", "final_sentiment"]
+    assert sorted(map(tuple, a.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, b.select(*cols).collect()), key=str)
