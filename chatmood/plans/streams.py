@@ -1,9 +1,10 @@
-"""Named queries that run Structured Streaming jobs to completion.
+"""Named queries that run Structured Streaming jobs to completion, and the
+batch ingest of landed chat pages.
 
-Each starts its stream over the landed table with an ``availableNow``
-trigger (the tail uses the two-second processing-time trigger), waits for
-it to drain, and returns the table the stream maintains. Checkpoints and
-outputs live under the session's checkpoint folder.
+Each stream starts over the landed table with an ``availableNow`` trigger
+(the tail uses the two-second processing-time trigger), drains, and the
+query returns the table the stream maintains. Checkpoints and outputs live
+under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def live_tail_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = _fresh(spark, "tail")
     tail = J.read_store_stream(spark, store, schema).select(
         "message", "video_id", "event_time", "final_sentiment", "batch_id")
-    q = J._start(tail.writeStream.format("parquet").option("path", out), out + "-checkpoint",
+    q = J.start_query(tail.writeStream.format("parquet").option("path", out), out + "-checkpoint",
                  {"processingTime": "2 seconds"})
     q.processAllAvailable()
     q.stop()
@@ -123,7 +124,7 @@ def stream_dedup_within(spark: SparkSession, folder: str) -> DataFrame:
     ten-minute event-time horizon."""
     out = _fresh(spark, "dedup-within")
     kept = J.dedup_within_stream(J.read_chat_stream(spark, folder, "chat_wire.parquet"))
-    q = J._start(kept.writeStream.format("parquet").option("path", out), out + "-checkpoint", None)
+    q = J.start_query(kept.writeStream.format("parquet").option("path", out), out + "-checkpoint", None)
     q.awaitTermination()
     return spark.read.parquet(out)
 
