@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chatmood.operators import ingest as IG
 from chatmood.plans import inputs as I
+from chatmood.plans.enrichment import BLANK_CLASS_SQL
 from chatmood.session import apply_defaults, fresh_path
 from chatmood.streaming import jobs as J
 
@@ -164,3 +165,46 @@ FROM (SELECT video_id, count(*) AS pages,
       FROM chat_pages GROUP BY video_id) p
 LEFT JOIN (SELECT video_id, count(DISTINCT it.id) AS ids FROM items GROUP BY video_id) i USING (video_id)
 """
+
+_ISO_ITEM_SQL = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?(Z|[+-](0[0-9]|1[0-7]):[0-5][0-9]|[+-]18:00)"
+
+
+def _item_valid_sql(i: str) -> str:
+    blank = "'^" + BLANK_CLASS_SQL + "*$'"
+    return (f"({i}.authorDetails.displayName IS NOT NULL AND NOT regexp_matches({i}.authorDetails.displayName, {blank})"
+            f" AND {i}.snippet.textMessageDetails.messageText IS NOT NULL"
+            f" AND NOT regexp_matches({i}.snippet.textMessageDetails.messageText, {blank})"
+            f" AND {i}.snippet.publishedAt IS NOT NULL AND NOT regexp_matches({i}.snippet.publishedAt, {blank})"
+            f" AND regexp_full_match({i}.snippet.publishedAt, '{_ISO_ITEM_SQL}')"
+            f" AND try_cast({i}.snippet.publishedAt AS TIMESTAMPTZ) IS NOT NULL)")
+
+
+INGEST_CHAT_PAGES_SQL = f"""
+WITH pages AS (
+  SELECT poll_id, video_id, page_no, polled_at, items,
+         len(list_filter(coalesce(items, []), lambda i: i.snippet.textMessageDetails IS NOT NULL
+                                                   AND {_item_valid_sql('i')})) AS valid_n,
+         first_value(polled_at) OVER (PARTITION BY video_id ORDER BY page_no) AS t0
+  FROM chat_pages),
+flags AS (
+  SELECT *, coalesce(sum(valid_n) OVER (PARTITION BY video_id ORDER BY page_no
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) < 5000
+            AND epoch_us(polled_at) - epoch_us(t0) < 3600000000 AS ok
+  FROM pages),
+taken AS (
+  SELECT * FROM flags
+  QUALIFY bool_and(ok) OVER (PARTITION BY video_id ORDER BY page_no
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+items AS (
+  SELECT poll_id, video_id, generate_subscripts(items, 1) AS item_no, unnest(items) AS it FROM taken),
+valid AS (
+  SELECT *, timezone('UTC', try_cast(it.snippet.publishedAt AS TIMESTAMPTZ)) + INTERVAL 8 HOUR AS local_ts
+  FROM items WHERE it.snippet.textMessageDetails IS NOT NULL AND {_item_valid_sql('it')})
+SELECT poll_id, CAST(item_no AS INTEGER) AS item_no, video_id, it.id AS item_id,
+       it.authorDetails.displayName AS author, it.snippet.textMessageDetails.messageText AS message,
+       strftime(local_ts, '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN epoch_us(local_ts) % 1000000 = 0 THEN ''
+                 ELSE '.' || lpad(CAST(epoch_us(local_ts) % 1000000 AS VARCHAR), 6, '0') END
+         || '+08:00' AS published_at
+FROM valid
+"""
