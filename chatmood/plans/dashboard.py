@@ -12,6 +12,7 @@ from chatmood.operators import enrich as E
 from chatmood.operators import reports as R
 from chatmood.operators.scoring import scoring_lexicon
 from chatmood.plans import inputs as I
+from chatmood.plans.enrichment import VALID_RECORDS_SQL
 from chatmood.session import fresh_path
 
 DISPLAY = ("author", "message", "final_sentiment", "published_at")
@@ -237,3 +238,13 @@ def rescore_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(store).select(
         "video_id", "message", "valence_score", "valence_sentiment", "polarity_score",
         "polarity_sentiment", "sentiment_match", "final_sentiment", "changed")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests. The store holds one row per distinct
+# (video_id, message) among valid records, so its size needs no scoring.
+
+STORED_COUNT_SQL = f"""
+SELECT count(*) AS n, count(DISTINCT struct_pack(v := video_id)) AS videos
+FROM (SELECT DISTINCT video_id, message FROM ({VALID_RECORDS_SQL}))
+"""

@@ -195,3 +195,24 @@ SELECT c.video_id, c.minute, c.messages, b.viewers,
        CASE WHEN b.viewers > 0 THEN 1000.0 * c.messages / b.viewers END AS per_1k_viewers
 FROM chat c LEFT JOIN (SELECT * FROM best WHERE rn = 1) b USING (video_id, minute)
 """
+
+VIDEO_DIMENSION_UPSERT_SQL = """
+WITH a AS (
+  SELECT video_id, polled_at, poll_id,
+         nullif(items[1].snippet.title, '') AS title,
+         nullif(items[1].snippet.channelId, '') AS channel_id,
+         nullif(items[1].liveStreamingDetails.activeLiveChatId, '') AS live_chat_id,
+         try_cast(nullif(items[1].liveStreamingDetails.actualStartTime, '') AS TIMESTAMPTZ) AS started_at,
+         try_cast(nullif(items[1].liveStreamingDetails.actualEndTime, '') AS TIMESTAMPTZ) AS ended_at,
+         nullif(items[1].snippet.liveBroadcastContent, '') AS broadcast_state
+  FROM video_polls)
+SELECT video_id,
+       arg_max(title, (polled_at, poll_id)) FILTER (WHERE title IS NOT NULL) AS title,
+       arg_max(channel_id, (polled_at, poll_id)) FILTER (WHERE channel_id IS NOT NULL) AS channel_id,
+       arg_max(live_chat_id, (polled_at, poll_id)) FILTER (WHERE live_chat_id IS NOT NULL) AS live_chat_id,
+       arg_max(started_at, (polled_at, poll_id)) FILTER (WHERE started_at IS NOT NULL) AS started_at,
+       arg_max(ended_at, (polled_at, poll_id)) FILTER (WHERE ended_at IS NOT NULL) AS ended_at,
+       arg_max(broadcast_state, (polled_at, poll_id)) FILTER (WHERE broadcast_state IS NOT NULL) AS broadcast_state,
+       max(polled_at) AS last_polled_at
+FROM a GROUP BY video_id
+"""

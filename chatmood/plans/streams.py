@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chatmood.operators import ingest as IG
 from chatmood.plans import inputs as I
-from chatmood.plans.enrichment import BLANK_CLASS_SQL
+from chatmood.plans.enrichment import BLANK_CLASS_SQL, DECODED_RECORDS_SQL, VALID_RECORDS_SQL
 from chatmood.session import apply_defaults, fresh_path
 from chatmood.streaming import jobs as J
 
@@ -208,3 +208,13 @@ SELECT poll_id, CAST(item_no AS INTEGER) AS item_no, video_id, it.id AS item_id,
          || '+08:00' AS published_at
 FROM valid
 """
+
+STREAM_CHAT_RATE_SQL = f"""
+SELECT video_id, date_trunc('minute', event_time) AS minute, count(*) AS records
+FROM ({VALID_RECORDS_SQL}) WHERE video_id IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_REJECT_MONITOR_SQL = f"""
+SELECT reject_reason, count(*) AS records
+FROM ({DECODED_RECORDS_SQL}) WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+"""
