@@ -186,7 +186,7 @@ def near_links(classes: DataFrame, distance: int) -> DataFrame:
         def links(columns: list[np.ndarray]) -> pa.RecordBatch:
             mask, key, prints, node = columns
             group = np.cumsum(np.concatenate(([0], (mask[1:] != mask[:-1]) | (key[1:] != key[:-1]))))
-            a, b = bucket_links(group, prints, distance)
+            a, b = bucket_links(group, prints.view(np.uint64), distance)
             return pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], ["src", "dst"])
 
         for batch in batches:
