@@ -15,9 +15,9 @@ hash of its ``gram``-item runs, so equal passages always share their anchor.
 3. The reported runs return to their documents, which lose the items in them.
 
 Copies are settled before they travel: within a batch of documents an anchor
-is announced once, and a stretch that repeats one of an earlier document is
-reported at once. A group of copies therefore reaches a shard as a few rows
-per batch, whatever its size.
+is announced once, and a stretch that repeats one of an earlier document of
+the same task is reported at once. A group of copies therefore reaches a
+shard as a few rows per task, whatever its size.
 
 Null and empty texts and documents shorter than a passage stay as they are,
 and so do documents without an id, which have no place in the order.
@@ -39,6 +39,9 @@ SHARD_ITEMS = 1 << 19
 BUCKETS_PER_PARTITION = 4
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SEVERAL = -1
+SETTLED = -1
+# Stretches a task remembers to settle copies before they travel.
+REMEMBERED_STRETCHES = 200_000
 
 Segments = list[np.ndarray]
 # Finds, for segments and their documents, the starts of passages that an earlier document has.
@@ -180,62 +183,84 @@ def shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def shared_stretches(items: Items):
-    """Map: the stretches of text around shared anchors; ``items`` is null where an earlier document has all of it."""
+    """Map: the stretches of text around shared anchors, each with its start in the document.
+
+    Documents come in order of their ids. A stretch that an earlier document
+    of the task already sent is removed for certain; all such runs of a
+    document make one row, marked by start SETTLED.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[bytes, int] = {}
         for batch in batches:
-            rows, seen = [], {}
-            shared = batch["shared"].to_pylist()
-            for row, doc, text in sorted(text_rows(batch), key=lambda r: r[1]):
+            rows, shared = [], batch["shared"].to_pylist()
+            if len(seen) > REMEMBERED_STRETCHES:
+                seen = {}
+            for row, doc, text in text_rows(batch):
                 if not shared[row]:
                     continue
-                values = items.values(text)
+                values, settled = items.values(text), []
                 anchor, starts = anchors(items.hashes(values), items.gram)
-                for k in np.flatnonzero(np.isin(anchor, unpack(b"".join(shared[row])))).tolist():
-                    a, b = int(starts[k]), int(starts[k + 1]) + WINDOW - 1
+                hit = np.flatnonzero(np.isin(anchor, unpack(b"".join(shared[row]))))
+                for key, a, b in zip(anchor[hit].tolist(), starts[hit].tolist(), starts[hit + 1].tolist()):
+                    b += WINDOW - 1
                     data = values[a:b].tobytes()
-                    if seen.setdefault(data, doc) < doc:
-                        rows.append((doc * 31 + a, doc, a, b - a, None))
+                    if seen.setdefault(data, doc) >= doc:
+                        rows.append((key, doc, a, data))
+                    elif settled and settled[-1] >= a:
+                        settled[-1] = b
                     else:
-                        rows.append((int(anchor[k]), doc, a, b - a, data))
-            columns = zip(*rows) if rows else [()] * 5
+                        settled += [a, b]
+                if settled:
+                    rows.append((doc, doc, SETTLED, np.array(settled, np.int32).tobytes()))
+            columns = zip(*rows) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
-                ["anchor", "doc_id", "start", "length", "items"])
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
+                ["anchor", "doc_id", "start", "items"])
     return run
 
 
 def repeated_runs(index: Index, kind: np.dtype):
     """Reduce: covered runs (start, end) of every document. Rows come sorted by anchor."""
     def answer(rows: list[tuple]) -> pa.RecordBatch:
-        place, segments, owners = {}, [], []
-        for _, doc, _, _, data in sorted((r for r in rows if r[4] is not None), key=lambda r: r[1]):
-            if data not in place:
-                place[data] = len(segments)
+        place: dict[bytes, int] = {}
+        runs: dict[int, list[bytes]] = {}
+        segments, owners, asked = [], [], []
+        for doc, start, data in sorted(rows):
+            if start == SETTLED:
+                runs.setdefault(doc, []).append(data)
+                continue
+            at = place.setdefault(data, len(segments))
+            if at == len(segments):
                 segments.append(np.frombuffer(data, kind))
                 owners.append(doc)
-        starts = index(segments, np.array(owners, np.int64)) if segments else []
-        runs: dict[int, list[tuple[int, int]]] = {}
-        for _, doc, start, length, data in rows:
-            if data is None or owners[place[data]] < doc:
-                runs.setdefault(doc, []).append((start, start + length))
-            elif len(found := starts[place[data]]):
-                edges = np.flatnonzero(np.diff(found) > WINDOW)
-                first = found[np.concatenate(([0], edges + 1))] + start
-                last = found[np.concatenate((edges, [len(found) - 1]))] + start + WINDOW
-                runs.setdefault(doc, []).extend(zip(first.tolist(), last.tolist()))
+            asked.append((doc, start, at))
+        found = index(segments, np.array(owners, np.int64)) if segments else []
+        for doc, start, at in asked:
+            if owners[at] < doc:
+                edges = np.array([start, start + len(segments[at])], np.int32)
+            elif len(places := found[at]):
+                gaps = np.flatnonzero(np.diff(places) > WINDOW)
+                edges = np.empty(2 * len(gaps) + 2, np.int32)
+                edges[0], edges[2::2] = places[0], places[gaps + 1]
+                edges[-1], edges[1:-1:2] = places[-1] + WINDOW, places[gaps] + WINDOW
+                edges += start
+            else:
+                continue
+            runs.setdefault(doc, []).append(edges.tobytes())
         return pa.RecordBatch.from_arrays(
-            [pa.array(list(runs), pa.int64()),
-             pa.array([np.array(r, np.int32).tobytes() for r in runs.values()], pa.binary())], ["doc_id", "runs"])
+            [pa.array(list(runs), pa.int64()), pa.array([b"".join(r) for r in runs.values()], pa.binary())],
+            ["doc_id", "runs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
+        rows, size, last = [], 0, None
         for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                if size >= SHARD_ITEMS and row[0] != rows[-1][0]:
+            anchor, *columns = (c.to_pylist() for c in batch.columns)
+            for key, row in zip(anchor, zip(*columns)):
+                if size >= SHARD_ITEMS and key != last:
                     yield answer(rows)
                     rows, size = [], 0
                 rows.append(row)
-                size += len(row[4]) // kind.itemsize if row[4] else 1
+                size, last = size + len(row[2]) // kind.itemsize, key
         if rows:
             yield answer(rows)
     return run
@@ -264,7 +289,7 @@ def with_repeated_runs(docs: DataFrame, items: Items, index: Index, kind: np.dty
               .groupBy("doc_id").agg(F.collect_list("anchors").alias("shared")))
     # Both joins read the documents by the same exchange, which is written once.
     stretches = rows.join(shared, "doc_id", "left").mapInArrow(
-        shared_stretches(items), "anchor long, doc_id long, start int, length int, items binary")
+        shared_stretches(items), "anchor long, doc_id long, start int, items binary")
     runs = (stretches.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(repeated_runs(index, kind), "doc_id long, runs binary")
             .groupBy("doc_id").agg(F.collect_list("runs").alias("runs")))
