@@ -7,12 +7,13 @@ passages are judged on the input, and all of them are judged.
 The search is sharded by content. Each passage has one anchor, the smallest
 hash of its ``gram``-item runs, so equal passages always share their anchor.
 
-1. Anchors of every document are hashed into buckets, and anchors that occur
-   in one document only are dropped. They are most of them.
-2. The stretches of text around the remaining anchors go to the shard of
+1. Documents whose whole text an earlier document has are settled by a digest.
+2. Anchors of all others are hashed into buckets, and anchors that occur in
+   one document only are dropped. They are most of them.
+3. The stretches of text around the remaining anchors go to the shard of
    their anchor. A shard is indexed as a whole, and the index reports which
    passages an earlier document has.
-3. The reported runs return to their documents, which lose the items in them.
+4. The reported runs return to their documents, which lose the items in them.
 
 Copies are settled before they travel: within a batch of documents an anchor
 is announced once, and a stretch that repeats one of an earlier document of
@@ -40,11 +41,14 @@ BUCKETS_PER_PARTITION = 4
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SEVERAL = -1
 SETTLED = -1
+# Stands for the anchors of a document whose whole text an earlier document has.
+WHOLE = b""
 # Stretches a task remembers to settle copies before they travel.
 REMEMBERED_STRETCHES = 200_000
 
 Segments = list[np.ndarray]
-# Finds, for segments and their documents, the starts of passages that an earlier document has.
+# Finds, for segments and their documents, the runs covered by passages that an earlier document has:
+# per segment an array of start, end, start, end and so on.
 Index = Callable[[Segments, np.ndarray], list[np.ndarray]]
 
 
@@ -91,21 +95,31 @@ def anchors(hashes: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
     return short.astype(np.int64), np.concatenate((starts, [len(least)]))
 
 
+def covered_runs(lengths: np.ndarray, segment: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> list[np.ndarray]:
+    """Union of the given pieces of segments, as one array of edges per segment."""
+    begin = np.concatenate(([0], np.cumsum(lengths + 1)))
+    change = (np.bincount(begin[segment] + start, minlength=begin[-1] + 1)
+              - np.bincount(begin[segment] + start + size, minlength=begin[-1] + 1))
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
+    owner = np.searchsorted(begin, edges, side="right") - 1
+    return np.split(edges - begin[owner], np.searchsorted(owner, np.arange(1, len(lengths))))
+
+
 def text_rows(batch: pa.RecordBatch) -> Iterator[tuple[int, int, str]]:
-    """(row, doc_id, text) of the rows that have both."""
+    """(row, doc_id, text) of the rows that have an id and text."""
     for row, (doc, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())):
         if doc is not None and text:
             yield row, doc, text
 
 
 def announced_anchors(items: Items, buckets: int):
-    """Map: per batch and bucket, each anchor once, with its document or SEVERAL."""
+    """Map: per batch and bucket, each anchor once, with its document or SEVERAL. Copies announce nothing."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            copied = batch["copy"].to_pylist()
             found = [(doc, np.unique(anchors(items.hashes(items.values(text)), items.gram)[0]))
-                     for _, doc, text in text_rows(batch)]
-            if not found:
-                continue
+                     for row, doc, text in text_rows(batch) if not copied[row]]
+            found.append((0, np.zeros(0, np.int64)))
             anchor = np.concatenate([a for _, a in found])
             doc = np.repeat(np.array([d for d, _ in found], np.int64), [len(a) for _, a in found])
             order = np.argsort(anchor, kind="stable")
@@ -115,7 +129,8 @@ def announced_anchors(items: Items, buckets: int):
             alone = np.diff(np.concatenate((starts, [len(anchor)]))) == 1
             # Anchors shared inside the batch are known to be shared: their documents need no answer.
             settled = ~np.repeat(alone, np.diff(np.concatenate((starts, [len(anchor)]))))
-            rows = [(int(d) % buckets, True, d, a) for d, a in by_document(doc[settled], anchor[settled])]
+            rows = [(d % buckets, True, d, a) for d, a in by_document(doc[settled], anchor[settled])]
+            rows += [(doc % buckets, True, doc, WHOLE) for row, doc, _ in text_rows(batch) if copied[row]]
             one, owner = anchor[starts], np.where(alone, doc[starts], SEVERAL)
             bucket = one % buckets
             order = np.lexsort((owner, bucket))
@@ -123,8 +138,9 @@ def announced_anchors(items: Items, buckets: int):
             cuts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))) if len(one) else []
             for a, b in zip(cuts, [*cuts[1:], len(one)]):
                 rows.append((int(bucket[a]), False, None, pack(one[a:b]) + owner[a:b].tobytes()))
+            columns = zip(*rows) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.bool_(), pa.int64(), pa.binary()))],
+                [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.bool_(), pa.int64(), pa.binary()))],
                 ["bucket", "settled", "doc_id", "anchors"])
     return run
 
@@ -199,6 +215,10 @@ def shared_stretches(items: Items):
                 if not shared[row]:
                     continue
                 values, settled = items.values(text), []
+                if WHOLE in shared[row]:
+                    if len(values) >= WINDOW:
+                        rows.append((doc, doc, SETTLED, np.array([0, len(values)], np.int32).tobytes()))
+                    continue
                 anchor, starts = anchors(items.hashes(values), items.gram)
                 hit = np.flatnonzero(np.isin(anchor, unpack(b"".join(shared[row]))))
                 for key, a, b in zip(anchor[hit].tolist(), starts[hit].tolist(), starts[hit + 1].tolist()):
@@ -238,12 +258,8 @@ def repeated_runs(index: Index, kind: np.dtype):
         for doc, start, at in asked:
             if owners[at] < doc:
                 edges = np.array([start, start + len(segments[at])], np.int32)
-            elif len(places := found[at]):
-                gaps = np.flatnonzero(np.diff(places) > WINDOW)
-                edges = np.empty(2 * len(gaps) + 2, np.int32)
-                edges[0], edges[2::2] = places[0], places[gaps + 1]
-                edges[-1], edges[1:-1:2] = places[-1] + WINDOW, places[gaps] + WINDOW
-                edges += start
+            elif len(found[at]):
+                edges = (found[at] + start).astype(np.int32)
             else:
                 continue
             runs.setdefault(doc, []).append(edges.tobytes())
@@ -282,12 +298,15 @@ def with_repeated_runs(docs: DataFrame, items: Items, index: Index, kind: np.dty
     spark = docs.sparkSession
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    announced = rows.mapInArrow(announced_anchors(items, buckets),
+    # Documents are compared as wholes first. All joins read the texts by the same exchange, written once.
+    digests = rows.where("length(text) > 0").select("doc_id", F.md5("text").alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = digests.join(firsts, "digest").where("doc_id > first").select("doc_id", F.lit(True).alias("copy"))
+    announced = rows.join(copies, "doc_id", "left").mapInArrow(announced_anchors(items, buckets),
                                 "bucket int, settled boolean, doc_id long, anchors binary")
     shared = (announced.repartition("bucket").sortWithinPartitions("bucket")
               .mapInArrow(shared_anchors, "doc_id long, anchors binary")
               .groupBy("doc_id").agg(F.collect_list("anchors").alias("shared")))
-    # Both joins read the documents by the same exchange, which is written once.
     stretches = rows.join(shared, "doc_id", "left").mapInArrow(
         shared_stretches(items), "anchor long, doc_id long, start int, items binary")
     runs = (stretches.repartition("anchor").sortWithinPartitions("anchor")

@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from chatmood.llm.passages import WINDOW, Items, kept_places, with_repeated_runs
+from chatmood.llm.passages import WINDOW, Items, covered_runs, kept_places, with_repeated_runs
 
 GRAM = 12
 
@@ -103,15 +103,13 @@ def after(values: np.ndarray, by: int) -> np.ndarray:
 
 
 def earlier_passages(segments: list[np.ndarray], docs: np.ndarray) -> list[np.ndarray]:
-    """Per segment, the sorted starts of passages that a document with a smaller id has."""
-    lanes, places = [], []
-    for lane, at, first in PhraseIndex(segments, docs).passages():
+    """Per segment, the runs covered by passages that a document with a smaller id has."""
+    index, lanes, places = PhraseIndex(segments, docs), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for lane, at, first in index.passages():
         hit = first < docs[lane]
         lanes.append(lane[hit])
         places.append(at[hit])
-    lane, place = (np.concatenate(c) if c else np.zeros(0, np.int64) for c in (lanes, places))
-    order = np.lexsort((place, lane))
-    return np.split(place[order], np.searchsorted(lane[order], np.arange(1, len(segments))))
+    return covered_runs(index.lengths, np.concatenate(lanes), np.concatenate(places), WINDOW)
 
 
 def word_hashes(text: str) -> np.ndarray:

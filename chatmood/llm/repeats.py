@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chatmood.llm.passages import WINDOW, Items, kept_places, with_repeated_runs
+from chatmood.llm.passages import WINDOW, Items, covered_runs, kept_places, with_repeated_runs
 
 GRAM = 20
 # Suffixes are compared over this many bytes; a longer repeat appears as overlapping shorter ones.
-DEPTH = 96
+DEPTH = 72
 # Stands between segments; never part of UTF-8.
 END = 0xFF
 MIXED, NONE = -2, -1
@@ -34,7 +34,7 @@ class SuffixArray:
     """Sorted suffixes of all segments with at least WINDOW bytes left, and shared prefix lengths."""
 
     def __init__(self, segments: list[np.ndarray]):
-        lengths = np.array([len(s) for s in segments])
+        self.lengths = lengths = np.array([len(s) for s in segments])
         begin = np.concatenate(([0], np.cumsum(lengths + 1)[:-1]))
         data = np.full(int((lengths + 1).sum()) + DEPTH + 8, END, np.uint8)
         data[np.arange(lengths.sum()) + np.repeat(np.arange(len(segments)), lengths)] = np.concatenate(segments)
@@ -97,19 +97,14 @@ def maximal_repeats(array: SuffixArray, docs: np.ndarray) -> Iterator[tuple[int,
 
 
 def earlier_strings(segments: list[np.ndarray], docs: np.ndarray) -> list[np.ndarray]:
-    """Per segment, the sorted starts of strings of WINDOW bytes that a document with a smaller id has."""
+    """Per segment, the runs covered by strings of WINDOW bytes that a document with a smaller id has."""
     array = SuffixArray(segments)
     owner, covered = docs[array.segment], np.zeros(len(array.segment), np.int64)
     for length, start, end, first in maximal_repeats(array, docs):
         part = covered[start:end]
         np.maximum(part, np.where(owner[start:end] > first, length, 0), out=part)
     hit = np.flatnonzero(covered)
-    # A repeat of some length holds one string for each start that leaves WINDOW bytes.
-    spans = covered[hit] - WINDOW + 1
-    segment = np.repeat(array.segment[hit], spans)
-    place = np.repeat(array.place[hit], spans) + np.arange(spans.sum()) - np.repeat(np.cumsum(spans) - spans, spans)
-    pairs = np.unique(segment * (1 << 40) + place)
-    return np.split(pairs & ((1 << 40) - 1), np.searchsorted(pairs >> 40, np.arange(1, len(segments))))
+    return covered_runs(array.lengths, array.segment[hit], array.place[hit], covered[hit])
 
 
 def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
