@@ -17,18 +17,13 @@ from chatmood.functions.time import parse_instant
 
 CHAT_FIELDS = ("video_id", "author", "message", "published_at")
 
-# The record schema; the extra column receives text that is not one JSON object.
-RECORD_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in CHAT_FIELDS]
-    + [T.StructField("_corrupt", T.StringType())]
-)
+# A value is read as the first element of an array that ends with a marker
+# object, so text after the record shows as a wrong number of elements.
+RECORDS_SCHEMA = T.ArrayType(T.StructType(
+    [T.StructField(name, T.StringType()) for name in CHAT_FIELDS] + [T.StructField("_end", T.IntegerType())]))
 
 # Strict JSON: single-quoted text is not JSON.
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
-    "allowSingleQuotes": "false",
-}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 REJECT_REASONS = ("malformed", "blank_author", "blank_message",
                   "blank_published_at", "bad_timestamp")
@@ -39,8 +34,10 @@ DECODED_COLUMNS = ("partition", "offset", "broker_ts", "video_id", "author", "me
 
 def decode_json_record(value: F.Column) -> F.Column:
     """Struct of the four chat fields plus ``malformed`` from a JSON text."""
-    rec = F.from_json(value, RECORD_SCHEMA, JSON_OPTIONS)
-    malformed = rec.isNull() | rec["_corrupt"].isNotNull()
+    found = F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":1}]')), RECORDS_SCHEMA, JSON_OPTIONS)
+    rec, marker = F.get(found, F.lit(0)), F.get(found, F.lit(1))
+    whole = (F.size(found) == 2) & rec.isNotNull() & (marker["_end"] == 1)
+    malformed = ~F.coalesce(whole, F.lit(False))
     return F.struct(*[F.when(~malformed, rec[n]).alias(n) for n in CHAT_FIELDS],
                     malformed.alias("malformed"))
 

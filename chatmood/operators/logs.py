@@ -69,9 +69,17 @@ _STRING = re.compile(r"""'(?:[^'\\\n]|\\.)*'|"(?:[^"\\\n]|\\.)*\"""", re.S)
 _WS = re.compile(r"[ \t\r\n]*")
 
 
+# One escape sequence of a Python string literal; a backslash before any other character stands for itself.
+_ESCAPE = re.compile(r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|N\{[^}]*\}|[0-7]{1,3}|[xuUN]|[\\'\"abfnrtv]|\n)")
+
+
 def _unescape(body: str) -> str:
-    """Decode Python string escapes; raw non-ASCII text passes unchanged."""
-    return codecs.decode(body.encode("ascii", "backslashreplace"), "unicode_escape")
+    """Decode Python string escapes; all other text passes unchanged.
+
+    Half of a surrogate pair is not a character and becomes U+FFFD.
+    """
+    text = _ESCAPE.sub(lambda m: codecs.decode(m[0], "unicode_escape"), body)
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def parse_dict_literal(text: str | None) -> dict | None:
@@ -325,7 +333,7 @@ def end_to_end_latency(lines: DataFrame) -> DataFrame:
     both = rows.unionByName(sends)
     hour = F.floor(F.unix_seconds("_t") / F.lit(3600))
     carried = last_known(both, ["run", "_m"], ["_t", "_kind"], hour,
-                         {"_send": F.when(F.col("_kind") == 0, F.col("_t"))})
+                         {"_send": F.when((F.col("_kind") == 0) & F.col("_m").isNotNull(), F.col("_t"))})
     matched = (carried.filter(F.col("_kind") == 1)
                .withColumn("_lat", seconds_between("_send", "_t")))
     all_runs = rows.select("run").distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatmood.functions.text import BLANK_CLASS
+from chatmood.functions.time import parse_instant
 
 TITLE_NOT_FOUND = "Title not found"
 CHANNEL_NOT_FOUND = "Channel ID not found"
@@ -124,8 +125,8 @@ def poll_attributes(polls: DataFrame) -> DataFrame:
         "title": non_empty(snippet["title"]),
         "channel_id": non_empty(snippet["channelId"]),
         "live_chat_id": non_empty(live["activeLiveChatId"]),
-        "started_at": non_empty(live["actualStartTime"]).try_cast("timestamp"),
-        "ended_at": non_empty(live["actualEndTime"]).try_cast("timestamp"),
+        "started_at": parse_instant(live["actualStartTime"]),
+        "ended_at": parse_instant(live["actualEndTime"]),
         "broadcast_state": non_empty(snippet["liveBroadcastContent"]),
     }
     cols = [F.when(v.isNotNull(), F.struct(F.col("polled_at").alias("at"),

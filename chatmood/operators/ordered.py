@@ -34,7 +34,11 @@ def last_known(df: DataFrame, keys: list[str], order: list[str], block: Column,
     wb = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*keys, "_blk", *[
         F.last(F.col("_last_" + n + ".v"), ignorenulls=True).over(wb).alias("_in_" + n) for n in values])
-    joined = marked.join(carry, [*keys, "_blk"])
+    # Rows whose key or block is unknown stay, so the keys are compared as values that may be null.
+    on = [*keys, "_blk"]
+    carry = carry.select(*[F.col(k).alias("_of_" + k) for k in on], *["_in_" + n for n in values])
+    same = [marked[k].eqNullSafe(carry["_of_" + k]) for k in on]
+    joined = marked.join(carry, same).drop(*["_of_" + k for k in on])
     wr = (Window.partitionBy(*keys, "_blk").orderBy(*_cols(order))
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = joined

@@ -182,9 +182,10 @@ def score_texts(df: DataFrame, lexicon: DataFrame, keys: list[str],
     e = F.col("_e")
     valence_value = (F.col("_valence")
                      + F.when(F.col("_valence") >= 0, e["boost"]).otherwise(-e["boost"]))
-    valence_value = (valence_value
-                     * F.when(e["negated"], _dec(VALENCE_NEGATION)).otherwise(_dec("1"))
-                     * e["weight"])
+    # Narrow types: a product of wide decimals would lose digits.
+    valence_value = (valence_value.cast("decimal(9,5)")
+                     * F.when(e["negated"], _dec(VALENCE_NEGATION)).otherwise(_dec("1")).cast("decimal(3,2)")
+                     * e["weight"].cast("decimal(2,1)"))
     polarity_value = F.least(F.greatest(F.col("_polarity") * e["boost"], _dec("-1")), _dec("1"))
     polarity_value = polarity_value * F.when(e["negated"], _dec(POLARITY_NEGATION)).otherwise(_dec("1"))
     is_v = (e["kind"] == "v") & F.col("_valence").isNotNull()

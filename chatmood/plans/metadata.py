@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatmood.functions.time import seconds_between
+from chatmood.functions.time import parse_instant, seconds_between
 from chatmood.operators import metadata as MD
 from chatmood.operators import reports as R
 from chatmood.operators.store import upsert_video_dimension
@@ -61,7 +61,7 @@ def stream_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Each video's broadcast life: live span, reported end and peak audience."""
     polls = _polls(spark, folder)
     item = MD.first_item()
-    ended = MD.non_empty(item["liveStreamingDetails"]["actualEndTime"]).try_cast("timestamp")
+    ended = parse_instant(item["liveStreamingDetails"]["actualEndTime"])
     rows = polls.select(
         "video_id", "polled_at", ended.alias("_ended"),
         item["snippet"]["liveBroadcastContent"].alias("broadcast_state"),

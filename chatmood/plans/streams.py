@@ -18,6 +18,7 @@ from chatmood.operators import ingest as IG
 from chatmood.plans import inputs as I
 from chatmood.plans.enrichment import BLANK_CLASS_SQL, DECODED_RECORDS_SQL, VALID_RECORDS_SQL
 from chatmood.session import apply_defaults, fresh_path
+from chatmood.sources.tables import table_path
 from chatmood.streaming import jobs as J
 
 
@@ -31,13 +32,13 @@ def _wait(queries) -> None:
         q.awaitTermination()
 
 
-def run_enrichment(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                   glob: str = "chat_wire.parquet", dedup_keys: tuple = ("message",)) -> dict:
+def run_enrichment(spark: SparkSession, folder: str, max_files_per_trigger: int = J.FILES_PER_TRIGGER,
+                   dedup_keys: tuple = ("message",)) -> dict:
     """Run the enrichment stream over a folder of landed chat files and
     return the paths of its store, audit, quarantine and checkpoint."""
     base = _fresh(spark, "enrich-stream")
     paths = {k: os.path.join(base, k) for k in ("store", "audit", "quarantine", "checkpoint")}
-    wire = J.read_chat_stream(spark, folder, glob, max_files_per_trigger)
+    wire = J.read_chat_stream(spark, table_path(folder, "chat_wire"), max_files_per_trigger)
     _wait(J.start_enrichment(spark, wire, I.lexicon(spark, folder), paths["store"],
                              paths["audit"], paths["quarantine"], paths["checkpoint"],
                              dedup_keys=dedup_keys))
@@ -46,13 +47,14 @@ def run_enrichment(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 def enrich_chat_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The streaming enrichment's result table: one row per distinct valid text."""
-    return spark.read.parquet(run_enrichment(spark, folder)["store"])
+    return J.read_store(spark, run_enrichment(spark, folder)["store"], I.lexicon(spark, folder))
 
 
 def enrich_chat_stream_by_video(spark: SparkSession, folder: str) -> DataFrame:
     """The streaming enrichment of a multi-video deployment: one row per
     (video, text) for the life of the checkpoint."""
-    return spark.read.parquet(run_enrichment(spark, folder, dedup_keys=("video_id", "message"))["store"])
+    store = run_enrichment(spark, folder, dedup_keys=("video_id", "message"))["store"]
+    return J.read_store(spark, store, I.lexicon(spark, folder))
 
 
 def stream_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,7 @@ def live_tail_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Tail the result store every two seconds into a delivery table; the
     deliveries, with repeats removed, are exactly the stored rows."""
     store = run_enrichment(spark, folder)["store"]
-    schema = spark.read.parquet(store).schema
+    schema = J.read_store(spark, store, I.lexicon(spark, folder)).schema
     out = _fresh(spark, "tail")
     tail = J.read_store_stream(spark, store, schema).select(
         "message", "video_id", "event_time", "final_sentiment", "batch_id")
@@ -88,7 +90,7 @@ def live_tail_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running final-label counts over the stored rows as they stream in."""
     store = run_enrichment(spark, folder)["store"]
-    schema = spark.read.parquet(store).schema
+    schema = J.read_store(spark, store, I.lexicon(spark, folder)).schema
     out = _fresh(spark, "sentiment-counts")
     agg = J.sentiment_count_stream(J.read_store_stream(spark, store, schema))
     J.start_complete_aggregate(agg, out, out + "-checkpoint").awaitTermination()
@@ -98,7 +100,7 @@ def stream_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_chat_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-video, per-minute chat counts from the landed stream."""
     out = _fresh(spark, "chat-rate")
-    agg = J.chat_rate_stream(J.read_chat_stream(spark, folder, "chat_wire.parquet"))
+    agg = J.chat_rate_stream(J.read_chat_stream(spark, table_path(folder, "chat_wire")))
     J.start_complete_aggregate(agg, out, out + "-checkpoint").awaitTermination()
     return spark.read.parquet(out)
 
@@ -106,7 +108,7 @@ def stream_chat_rate(spark: SparkSession, folder: str) -> DataFrame:
 def stream_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of rejected records per reason."""
     out = _fresh(spark, "rejects")
-    agg = J.reject_monitor_stream(J.read_chat_stream(spark, folder, "chat_wire.parquet"))
+    agg = J.reject_monitor_stream(J.read_chat_stream(spark, table_path(folder, "chat_wire")))
     J.start_complete_aggregate(agg, out, out + "-checkpoint").awaitTermination()
     return spark.read.parquet(out)
 
@@ -115,7 +117,7 @@ def latest_viewers(spark: SparkSession, folder: str) -> DataFrame:
     """The live gauge: each video's latest viewer count, kept by a
     streaming aggregate over polls as they land."""
     out = _fresh(spark, "latest-viewers")
-    agg = J.latest_viewer_stream(J.read_poll_stream(spark, folder, "video_polls.parquet"))
+    agg = J.latest_viewer_stream(J.read_poll_stream(spark, table_path(folder, "video_polls")))
     J.start_complete_aggregate(agg, out, out + "-checkpoint").awaitTermination()
     return spark.read.parquet(out).select("video_id", "polled_at", "viewers", "poll_id")
 
@@ -124,7 +126,7 @@ def stream_dedup_within(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records with repeats of a text per video dropped only within a
     ten-minute event-time horizon."""
     out = _fresh(spark, "dedup-within")
-    kept = J.dedup_within_stream(J.read_chat_stream(spark, folder, "chat_wire.parquet"))
+    kept = J.dedup_within_stream(J.read_chat_stream(spark, table_path(folder, "chat_wire")))
     q = J.start_query(kept.writeStream.format("parquet").option("path", out), out + "-checkpoint", None)
     q.awaitTermination()
     return spark.read.parquet(out)

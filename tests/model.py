@@ -94,12 +94,12 @@ def valence_score(vt, lex):
         v = lex.get(t, (None, None))[0]
         if v is None:
             continue
-        v = Decimal(v)
+        v = word = Decimal(v)
         prev = [toks[i - d] for d in (1, 2, 3) if i - d >= 0]
         for d, p in enumerate(prev):
             if p in BOOSTERS:
                 b = BOOSTERS[p] * SCALES[d]
-                v += b if v >= 0 else -b
+                v += b if word >= 0 else -b
         if any(p in NEGATORS for p in prev):
             v *= Decimal("-0.74")
         if but is not None:
