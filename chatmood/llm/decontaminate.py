@@ -92,8 +92,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
                       **options) -> DataFrame:
     """Documents that share no window with a benchmark item, with all their columns."""
     hit = (benchmark_hits(docs, items, doc_id, text, **options).where(F.size("hits") > 0)
-           .select(F.col("doc_id").alias("hit_id")))
-    return docs.join(hit, docs[doc_id].eqNullSafe(F.col("hit_id")), "left_anti")
+           .select(F.col("doc_id").alias("__hit_id")))
+    return docs.join(hit, docs[doc_id].eqNullSafe(F.col("__hit_id")), "left_anti")
 
 
 def remove_hits(text: Column, hits: Column) -> Column:

@@ -112,13 +112,16 @@ def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """The mix itself: one row per document and epoch, with the columns of ``docs`` and ``epoch``.
 
     A document taken in part keeps only its first words, joined by one space.
+    If ``docs`` has an ``epoch`` of its own, that one stays. Rows without an
+    id are not in the mix.
     """
     taken = (mix_sources(docs, doc_id, text, source, **options).where("taken > 0")
-             .select(F.col("doc_id").alias("taken_id"), F.col("size").alias("taken_size"), "taken"))
-    passes = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("taken_size")).cast("int"))
-    words = F.col("taken") - (F.col("epoch") - 1) * F.col("taken_size")
+             .groupBy(F.col("doc_id").alias("__id")).agg(F.max("size").alias("__size"), F.max("taken").alias("__taken")))
+    passes = F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))
+    words = F.col("__taken") - (F.col("__epoch") - 1) * F.col("__size")
     cut = F.array_join(F.slice(F.split(F.regexp_replace(text, f"^{SPACE}", ""), SPACE), F.lit(1),
                                words.cast("int")), " ")
-    return (docs.join(taken, docs[doc_id] == F.col("taken_id")).withColumn("epoch", F.explode(passes))
-            .withColumn(text, F.when(words >= F.col("taken_size"), F.col(text)).otherwise(cut))
-            .select(*[F.col(c) for c in docs.columns], "epoch"))
+    mixed = (docs.join(taken, docs[doc_id] == F.col("__id")).withColumn("__epoch", F.explode(passes))
+             .withColumn(text, F.when(words >= F.col("__size"), F.col(text)).otherwise(cut)))
+    epoch = [] if "epoch" in docs.columns else [F.col("__epoch").alias("epoch")]
+    return mixed.select(*[F.col(c) for c in docs.columns], *epoch)

@@ -231,5 +231,5 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                          distance: int = 4) -> DataFrame:
     """Keep of every SimHash group the document with the smallest id, with all its columns."""
     groups = simhash_groups(docs, doc_id, text, shingle, distance)
-    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id"))
-    return docs.join(extra, docs[doc_id] == F.col("extra_id"), "left_anti")
+    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__extra_id"))
+    return docs.join(extra, docs[doc_id] == F.col("__extra_id"), "left_anti")
