@@ -95,20 +95,23 @@ def train_classifier(good: list[str], bad: list[str], good_share: float) -> Comp
     return model
 
 
-def quality_scorer(labelled: DataFrame, text: str = "text", label: str = "quality"):
-    """Train on labelled documents (1 good, 0 bad); returns a function from a text column to a score.
-
-    At most DOCS_PER_LABEL texts of each label are gathered for training.
-    Rows with another label or without text are not learned from.
+def quality_scorer(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   label: str = "quality"):
+    """Train on the documents that ``labels`` (1 good, 0 bad) marks; returns a function from a text column to a score.
+
+    At most DOCS_PER_LABEL documents of each label are chosen, by a hash of
+    their ids, before any text is read. That bound also makes the chosen ids
+    safe to broadcast. Rows with another label or without text are not
+    learned from.
     """
-    known = labelled.where(F.col(label).isin(0, 1) & (F.length(text) > 0))
-    counts = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
-    pick = F.xxhash64(F.col(text))
-    start = F.pmod(pick, F.greatest(F.length(text) - CHARS_PER_DOC, F.lit(1))).cast("int") + 1
-    rows = (known.select(F.col(label).alias("label"), pick.alias("pick"),
-                         F.substring(F.col(text), start, F.lit(CHARS_PER_DOC)).alias("part"))
-            .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("pick", "part")))
-            .where(F.col("place") <= DOCS_PER_LABEL).orderBy("label", "place").collect())
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("__id"), F.col(label).alias("label"))
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    order = Window.partitionBy("label").orderBy(F.xxhash64("__id"), "__id")
+    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= DOCS_PER_LABEL)
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - CHARS_PER_DOC, F.lit(1))).cast("int") + 1
+    rows = (docs.where(F.length(text) > 0).join(F.broadcast(chosen), F.col(doc_id) == F.col("__id"))
+            .select("label", "place", F.substring(F.col(text), start, F.lit(CHARS_PER_DOC)).alias("part"))
+            .orderBy("label", "place", "part").collect())
     parts = {k: [r["part"] for r in rows if r["label"] == k] for k in (0, 1)}
     model = train_classifier(parts[1], parts[0], counts.get(1, 0) / max(1, sum(counts.values())) if counts else 0.5)
 

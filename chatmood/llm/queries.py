@@ -94,8 +94,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from three quarters of the labelled ones."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels").select("doc_id", "quality")
     held_out = in_part("doc_id", 4, 2)
-    labelled = docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id")
-    score = quality.quality_scorer(labelled)
+    score = quality.quality_scorer(docs, labels.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= quality.GOOD_SCORE).cast("int")))
 

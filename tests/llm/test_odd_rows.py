@@ -35,7 +35,8 @@ OPERATORS = [
     lambda d, i: language_id.keep_clear_language(d, language_id.language_predictor(d)),
     lambda d, i: syncmers.edited_fingerprints(d), lambda d, i: simhash.simhash_groups(d),
     lambda d, i: simhash.drop_near_duplicates(d),
-    lambda d, i: d.select(quality.quality_scorer(d.withColumn("quality", F.col("doc_id") % 2))(F.col("text"))),
+    lambda d, i: d.select(quality.quality_scorer(
+        d, d.select("doc_id", (F.col("doc_id") % 2).alias("quality")))(F.col("text"))),
 ]
 
 
