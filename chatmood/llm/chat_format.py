@@ -12,16 +12,20 @@ table of the least cost from any role before it to any role after it. A long
 conversation is cut into blocks of consecutive turns: blocks are summarised
 apart, their tables are chained, and each block is then repaired knowing the
 roles at its two ends. No task holds a whole conversation, however long.
+
+Only role labels go through Python. It returns what to write before each turn,
+and the texts, which never leave the JVM, are joined to that.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from chatmood.session import checkpoint_root
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 # States of the automaton: the role of the last turn written.
 START, SYSTEM, USER, ASSISTANT = range(4)
@@ -33,6 +37,8 @@ UNKNOWN_COST = 0.5
 INSERT_COST = 3.0
 TURNS_PER_BLOCK = 1024
 HEADER, FOOTER = "<|im_start|>", "<|im_end|>\n"
+ENDS = ArrayType(StructType().add("entry", "integer").add("leave", "integer"))
+REPAIRS = ArrayType(StructType().add("role", "string").add("action", "string").add("opening", "string"))
 
 
 def steps_from(before: int) -> dict[int, tuple[float, tuple[int, ...], bool]]:
@@ -48,19 +54,19 @@ def steps_from(before: int) -> dict[int, tuple[float, tuple[int, ...], bool]]:
 STEPS = {before: steps_from(before) for before in range(4)}
 
 
-def label_cost(label: str | None, role: int) -> float:
-    known = (label or "").strip().lower()
-    if known not in ROLES[1:]:
-        return UNKNOWN_COST
-    return 0.0 if known == ROLES[role] else RELABEL_COST
+def known_role(label: str | None) -> str:
+    """The role that a label names, or an empty string."""
+    name = (label or "").strip().lower()
+    return name if name in ROLES[1:] else ""
 
 
-def turn_costs(label: str | None) -> np.ndarray:
-    """Least cost of writing one turn, from the role before it (row) to its own role (column)."""
+@lru_cache(maxsize=None)
+def turn_costs(said: str) -> np.ndarray:
+    """Least cost of writing one turn labelled ``said``, from the role before it (row) to its own role (column)."""
     costs = np.full((4, 4), np.inf)
     for before, steps in STEPS.items():
         for role, (cost, _, _) in steps.items():
-            costs[before, role] = cost + label_cost(label, role)
+            costs[before, role] = cost + (UNKNOWN_COST if not said else 0.0 if said == ROLES[role] else RELABEL_COST)
     return costs
 
 
@@ -72,7 +78,7 @@ def chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 def stretch_costs(labels: list[str | None]) -> np.ndarray:
     total = np.where(np.eye(4, dtype=bool), 0.0, np.inf)
     for label in labels:
-        total = chained(total, turn_costs(label))
+        total = chained(total, turn_costs(known_role(label)))
     return total
 
 
@@ -89,23 +95,44 @@ def cheapest_roles(costs: list[np.ndarray], entry: int, leave: int | None = None
     return path[::-1] if costs else []
 
 
-def render(labels: list[str | None], texts: list[str | None], entry: int, leave: int) -> pd.DataFrame:
-    """Repair one block between two known roles; a turn is closed where the next one opens."""
-    before, rows = entry, []
-    for label, text, role in zip(labels, texts, cheapest_roles([turn_costs(v) for v in labels], entry, leave)):
+def repaired_turns(labels: list[str | None], entry: int, leave: int) -> list[dict]:
+    """Role, action and opening text of each turn of a block between two known roles.
+
+    A turn is closed where the next one opens.
+    """
+    before, turns, said = entry, [], [known_role(v) for v in labels]
+    for name, role in zip(said, cheapest_roles([turn_costs(v) for v in said], entry, leave)):
         _, inserted, merged = STEPS[before][role]
         parts = ["\n"] if merged else [FOOTER] if before != START else []
         parts += [f"{HEADER}{ROLES[r]}\n{FOOTER}" for r in inserted]
         parts += [] if merged else [f"{HEADER}{ROLES[role]}\n"]
-        action = "merge" if merged else "insert" if inserted else \
-            "keep" if (label or "").strip().lower() == ROLES[role] else "relabel"
-        rows.append((ROLES[role], action, "".join(parts) + (text or "")))
+        action = "merge" if merged else "insert" if inserted else "keep" if name == ROLES[role] else "relabel"
+        turns.append({"role": ROLES[role], "action": action, "opening": "".join(parts)})
         before = role
-    return pd.DataFrame(rows, columns=["role", "action", "rendered"])
+    return turns
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def block_costs(labels: pd.Series) -> pd.Series:
+    return labels.map(lambda block: stretch_costs(block).ravel())
+
+
+@F.pandas_udf(ENDS)
+def block_ends(costs: pd.Series) -> pd.Series:
+    """Roles before and after every block of a conversation, from the blocks' costs."""
+    def ends(blocks: np.ndarray) -> list[dict]:
+        leave = cheapest_roles([np.reshape(c, (4, 4)) for c in blocks], START)
+        return [{"entry": a, "leave": b} for a, b in zip([START, *leave], leave)]
+    return costs.map(ends)
+
+
+@F.pandas_udf(REPAIRS)
+def block_repairs(labels: pd.Series, entry: pd.Series, leave: pd.Series) -> pd.Series:
+    return pd.Series([repaired_turns(list(v), a, b) for v, a, b in zip(labels, entry, leave)], dtype=object)
 
 
 def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
-                         text: str = "text") -> DataFrame:
+                         text: str = "text", turns_per_block: int = TURNS_PER_BLOCK) -> DataFrame:
     """(conv_id, position, turn, role, action, rendered) for every input turn.
 
     The rendered pieces of a conversation, joined in order of ``position``,
@@ -114,45 +141,42 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     Rows without a conversation id form one conversation. A null text is an
     empty turn. An empty table gives an empty result.
     """
-    checkpoint_root(turns.sparkSession)
-    rows = turns.select(F.col(conversation).alias("conv_id"), F.col(turn).cast("long").alias("turn"),
-                        F.col(role).alias("label"), F.col(text).alias("text"))
     # Turn numbers cut a conversation into ranges first, so no task sorts all of it.
-    stretch = F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(2 ** 62))
-    ranged = rows.withColumn("stretch", stretch)
-    order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "label", "text")
-    sizes = ranged.groupBy("conv_id", "stretch").agg(F.count("*").alias("n"))
+    stretch = F.coalesce(F.floor(F.col(turn).cast("long") / turns_per_block), F.lit(2 ** 62))
+    rows = turns.select(F.col(conversation).alias("conv_id"), F.col(turn).cast("long").alias("turn"),
+                        F.col(role).alias("label"), F.col(text).alias("text"), stretch.alias("stretch"))
+    within = Window.partitionBy("conv_id", "stretch")
+    # Turns that tie on number and label are alike here, so their texts need not be read.
+    labels = rows.select("conv_id", "stretch", "label",
+                         F.row_number().over(within.orderBy("turn", "label")).alias("within"))
     earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(F.col("conv_id").alias("of"), F.col("stretch").alias("at"),
-                           F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    placed = (ranged.withColumn("within", F.row_number().over(order))
-              .join(offsets, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("at")))
-              .select("conv_id", (F.col("offset") + F.col("within") - 1).alias("position"), "turn", "label", "text")
-              .withColumn("block", F.floor(F.col("position") / TURNS_PER_BLOCK)).checkpoint())
-
-    def summarise(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("position")
-        return pd.DataFrame({"conv_id": block["conv_id"].iloc[:1], "block": block["block"].iloc[:1],
-                             "costs": [stretch_costs(list(block["label"])).ravel()]})
-
-    def chain(blocks: pd.DataFrame) -> pd.DataFrame:
-        blocks = blocks.sort_values("block")
-        ends = cheapest_roles([np.reshape(c, (4, 4)) for c in blocks["costs"]], START)
-        return pd.DataFrame({"in_conv": blocks["conv_id"], "in_block": blocks["block"],
-                             "entry": [START, *ends[:-1]], "leave": ends})
-
-    def repair(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("position").reset_index(drop=True)
-        out = render(list(block["label"]), list(block["text"]), int(block["entry"][0]), int(block["leave"][0]))
-        last = block["position"] == block["last"]
-        out["rendered"] += np.where(last, FOOTER, "")
-        return pd.concat((block[["conv_id", "position", "turn"]], out), axis=1)
-
-    kind = rows.schema["conv_id"].dataType.simpleString()
-    ends = (placed.groupBy("conv_id", "block").applyInPandas(summarise, f"conv_id {kind}, block long, costs array<double>")
-            .groupBy("conv_id").applyInPandas(chain, f"in_conv {kind}, in_block long, entry int, leave int"))
-    last = placed.groupBy("conv_id").agg(F.max("position").alias("last")).withColumnRenamed("conv_id", "whole")
-    return (placed.join(ends, F.col("conv_id").eqNullSafe(F.col("in_conv")) & (F.col("block") == F.col("in_block")))
-            .join(last, F.col("conv_id").eqNullSafe(F.col("whole")))
-            .groupBy("conv_id", "block").applyInPandas(
-                repair, f"conv_id {kind}, position long, turn long, role string, action string, rendered string"))
+    offsets = (rows.groupBy("conv_id", "stretch").agg(F.count("*").alias("n"))
+               .select(F.col("conv_id").alias("of"), F.col("stretch").alias("at"),
+                       F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")))
+    position = F.col("offset") + F.col("within") - 1
+    blocks = (labels.join(offsets, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("at")))
+              .groupBy("conv_id", F.floor(position / turns_per_block).alias("block"))
+              .agg(F.array_sort(F.collect_list(F.struct(position.alias("position"), "stretch", "within", "label")))
+                   .alias("turns")))
+    chained_blocks = (
+        blocks.select("conv_id", F.struct("block", block_costs("turns.label").alias("costs")).alias("costs"))
+        .groupBy("conv_id").agg(F.array_sort(F.collect_list("costs")).alias("blocks"))
+        .select("conv_id", F.element_at("blocks.block", -1).alias("final"),
+                F.explode(F.arrays_zip(F.col("blocks.block").alias("block"),
+                                       block_ends("blocks.costs").alias("ends"))).alias("b"))
+        .select(F.col("conv_id").alias("in_conv"), F.col("b.block").alias("in_block"), "final",
+                "b.ends.entry", "b.ends.leave"))
+    repaired = (
+        blocks.join(chained_blocks, F.col("conv_id").eqNullSafe(F.col("in_conv")) & (F.col("block") == F.col("in_block")))
+        .withColumn("repairs", block_repairs("turns.label", "entry", "leave"))
+        .select("conv_id", (F.col("block") == F.col("final")).alias("closes"), F.element_at("turns.position", -1).alias("end"),
+                F.explode(F.arrays_zip("turns", "repairs")).alias("t"))
+        .select(F.col("conv_id").alias("of"), F.col("t.turns.stretch").alias("at"), F.col("t.turns.within").alias("nth"),
+                "t.turns.position", "t.repairs.role", "t.repairs.action", "t.repairs.opening",
+                (F.col("closes") & (F.col("t.turns.position") == F.col("end"))).alias("last")))
+    texts = rows.select("conv_id", "stretch", "turn", "text",
+                        F.row_number().over(within.orderBy("turn", "label", "text")).alias("within"))
+    rendered = F.concat("opening", F.coalesce("text", F.lit("")), F.when(F.col("last"), FOOTER).otherwise(""))
+    return (texts.join(repaired, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("at"))
+                       & (F.col("within") == F.col("nth")))
+            .select("conv_id", "position", "turn", "role", "action", rendered.alias("rendered")))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import re
+
 import corpus_pipeline
 import pytest
 from chatmood.llm import (chat_format, decontaminate, language_id, mixing, phrase_index, pii, quality, repeats, simhash,
@@ -94,3 +97,28 @@ def test_broken_role_orders_are_repaired(spark):
     assert text[None] == said(("user", "x\nx"))
     assert text["long"] == said(*[(("user", "assistant")[i % 2], str(i)) for i in range(2500)])
     assert text["b"].count("<|im_start|>") == text["b"].count("<|im_end|>") and "lost" in text["b"]
+
+
+def test_repairs_cost_as_little_as_any_legal_order(spark):
+    """Made-up role labels: every way to write each conversation is tried, and blocks of two turns change nothing."""
+    labels = ("system", "user", "assistant", None)
+    turns = [("".join(str(labels.index(v)) for v in order), i, v, f"t{i}")
+             for order in itertools.product(labels, repeat=4) for i, v in enumerate(order)]
+    table = spark.createDataFrame(turns, "conv_id string, turn int, role string, text string")
+    for size in (2, 1024):
+        found: dict = {}
+        for r in chat_format.format_conversations(table, turns_per_block=size).collect():
+            found.setdefault(r["conv_id"], []).append(r)
+        assert len(found) == 256
+        for conv, rows in found.items():
+            said = [chat_format.known_role(labels[int(c)]) for c in conv]
+
+            def cost(path):
+                steps = zip(said, (0, *path), path)
+                return sum(chat_format.turn_costs(name)[a, b] for name, a, b in steps)
+            chosen = [chat_format.ROLES.index(r["role"]) for r in sorted(rows, key=lambda r: r["position"])]
+            assert cost(chosen) == min(map(cost, itertools.product((1, 2, 3), repeat=4)))
+            text = "".join(r["rendered"] for r in sorted(rows, key=lambda r: r["position"]))
+            written = re.findall(r"<\|im_start\|>(\w+)\n", text)
+            spoken = written[written[0] == "system":]
+            assert spoken == [("user", "assistant")[i % 2] for i in range(len(spoken))]
