@@ -103,3 +103,10 @@ def wire_records(valid: DataFrame) -> DataFrame:
     """Valid records as keyless UTF-8 JSON objects, ready for the topic."""
     return valid.select(F.to_json(F.struct("author", "message", "published_at", "video_id"))
                         .alias("value"))
+
+
+def topic_records(valid: DataFrame) -> DataFrame:
+    """Valid records as a topic lands them: a place in the topic, the append time and the JSON object."""
+    return wire_records(valid).select(
+        F.spark_partition_id().alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("broker_ts"), F.col("value").cast("binary").alias("value"))

@@ -1,49 +1,29 @@
 """Learning from human labels.
 
-Lexicon weights: features are built with joins and aggregates (tokens
-exploded and matched against the broadcast lexicon), then handed to Spark
-ML's distributed logistic regression; only the coefficients reach the
-driver. The three-class classifier is a decision table over the two
+Lexicon weights: counts of lexicon words as sparse vectors, handed to Spark
+ML's distributed logistic regression; only the words and their coefficients
+reach the driver. New words get valences from the known words around them. The three-class classifier is a decision table over the two
 scorers' label cells, learned with grouped aggregates.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from chatmood.functions import labels as L
 from chatmood.functions import text as TX
-from chatmood.operators.scoring import BROADCAST_LEXICON_ROWS, scoring_lexicon, with_clean_text
+from chatmood.operators.scoring import with_clean_text
+from chatmood.session import checkpoint_root
 
 
-def lexicon_features(texts: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per text, counts of each lexicon word among its valence tokens.
-
-    Returns (features, words): features has ``message`` and a dense
-    ``features`` vector indexed by the word order of ``words``.
-    """
-    words = (lexicon.select("word").distinct()
-             .withColumn("idx", F.row_number().over(Window.orderBy("word")) - 1))
-    n_words = words.count()
-    lex = scoring_lexicon(lexicon.select("word", "valence", "polarity"))
-    toks = (with_clean_text(texts.select("message").distinct())
-            .select("message", F.explode(TX.valence_tokens("valence_text")).alias("tok")))
-    hits = (toks.join(lex, F.col("tok") == F.col("_w"))
-            .join(F.broadcast(words) if n_words <= BROADCAST_LEXICON_ROWS else words,
-                  F.col("tok") == F.col("word"))
-            .groupBy("message", "idx").agg(F.count(F.lit(1)).cast("double").alias("c")))
-    sparse = hits.groupBy("message").agg(F.map_from_entries(F.collect_list(F.struct("idx", "c"))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(max(n_words - 1, 0))),
-                        lambda i: F.coalesce(F.element_at(F.col("_m"), i.cast("int")), F.lit(0.0)))
-    all_texts = texts.select("message").distinct().join(sparse, "message", "left")
-    feats = all_texts.select("message", array_to_vector(
-        F.when(F.col("_m").isNull(), F.array_repeat(F.lit(0.0), n_words)).otherwise(dense)
-    ).alias("features"))
-    return feats, words
+def lexicon_features(texts: DataFrame, words: list[str]) -> DataFrame:
+    """Texts with a sparse ``features`` vector: how often each word is among their valence tokens."""
+    tokens = with_clean_text(texts).withColumn("_tokens", TX.valence_tokens("valence_text"))
+    counter = CountVectorizerModel.from_vocabulary(words, inputCol="_tokens", outputCol="features")
+    return counter.transform(tokens).select(*texts.columns, "features")
 
 
 def fit_lexicon_weights(consensus: DataFrame, lexicon: DataFrame,
@@ -56,19 +36,58 @@ def fit_lexicon_weights(consensus: DataFrame, lexicon: DataFrame,
     """
     labeled = consensus.filter(F.col("label").isin(L.POSITIVE, L.NEGATIVE)).select(
         "message", (F.col("label") == L.POSITIVE).cast("double").alias("y"))
-    feats, words = lexicon_features(labeled, lexicon)
-    data = labeled.join(feats, "message")
+    # The words come to the driver, as the fitted weights do: one for each lexicon entry.
+    words = sorted(r.word for r in lexicon.select("word").distinct().collect() if r.word is not None)
     lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=2 * reg,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=1000, tol=1e-12, family="binomial")
-    model = lr.fit(data)
-    spark = consensus.sparkSession
-    coef = spark.createDataFrame(
-        [(i, float(w)) for i, w in enumerate(model.coefficients.toArray())], "idx int, weight double")
-    weights = words.join(coef, "idx", "left").select(
-        "word", F.coalesce("weight", F.lit(0.0)).alias("weight"))
-    intercept = spark.createDataFrame([(None, float(model.intercept))], "word string, weight double")
-    return weights.unionByName(intercept)
+    model = lr.fit(lexicon_features(labeled, words))
+    weights = [*zip(words, model.coefficients.toArray().tolist()), (None, float(model.intercept))]
+    return consensus.sparkSession.createDataFrame(weights, "word string, weight double")
+
+
+def expand_lexicon(texts: DataFrame, lexicon: DataFrame, tolerance: float = 1e-7) -> DataFrame:
+    """Valences for the words of distinct ``texts`` that the lexicon lacks.
+
+    A text's value is the mean weight of its distinct tokens, and a new word
+    weighs half the mean value of the texts that hold it. This is a linear
+    system with eigenvalues between 1/2 and 1, which Chebyshev iteration (Saad,
+    Iterative Methods for Sparse Linear Systems, 12.3) solves in about ten
+    steps at any size. It stops once no word misses its rule by more than
+    ``tolerance``; no weight is then off by more than twice that.
+    """
+    checkpoint_root(texts.sparkSession)
+    known = lexicon.filter(F.col("valence").isNotNull()).select("word", F.col("valence").cast("double")).distinct()
+    # Texts with the same tokens count as one with several copies.
+    tokens = F.array_sort(F.array_distinct(TX.valence_tokens("valence_text")))
+    groups = (with_clean_text(texts).groupBy(tokens.alias("tokens")).agg(F.count("*").alias("copies"))
+              .withColumn("group", F.monotonically_increasing_id()).checkpoint())
+    members = (groups.select("group", "copies", F.size("tokens").alias("size"), F.explode("tokens").alias("word"))
+               .join(known, "word", "left"))
+    settled = members.groupBy("group").agg(F.coalesce(F.sum("valence"), F.lit(0.0)).alias("settled"))
+    new = members.filter(F.col("valence").isNull()).drop("valence").join(settled, "group").checkpoint()
+
+    def misses(state: DataFrame) -> DataFrame:
+        """``state`` with how far each word's weight is from what the rule makes of all weights."""
+        sums = new.join(state, "word").groupBy("group").agg(F.sum("weight").alias("rest"))
+        value = (F.col("settled") + F.col("rest")) / F.col("size")
+        ruled = (new.join(sums, "group").groupBy("word")
+                 .agg((F.sum(value * F.col("copies")) / F.sum("copies") / 2).alias("ruled")))
+        return state.join(ruled, "word").withColumn("miss", F.col("ruled") - F.col("weight")).drop("ruled")
+
+    centre, radius = 0.75, 0.25
+    state = new.groupBy("word").agg(F.sum("copies").alias("messages")).select(
+        "word", "messages", F.lit(0.0).alias("weight"), F.lit(0.0).alias("step"))
+    momentum, gain = 0.0, 1 / centre
+    shrink = radius / centre
+    while True:
+        state = misses(state).checkpoint()
+        if (state.agg(F.max(F.abs("miss"))).first()[0] or 0.0) <= tolerance:
+            return state.select("word", "messages", F.col("weight").alias("valence"))
+        step = F.col("step") * momentum + F.col("miss") * gain
+        state = state.select("word", "messages", (F.col("weight") + step).alias("weight"), step.alias("step"))
+        following = 1 / (2 * centre / radius - shrink)
+        momentum, gain, shrink = following * shrink, 2 * following / radius, following
 
 
 def holdout_flag(message: str = "message", percent: int = 25, seed: int = 7) -> F.Column:

@@ -183,6 +183,29 @@ def messages_per_log(lines: DataFrame, dataset: DataFrame) -> DataFrame:
             .select("file", F.coalesce("messages", F.lit(0)).cast("long").alias("messages")))
 
 
+def csv_value(value: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike('[,"\r\n]'), quoted).otherwise(value)
+
+
+def dataset_records(lines: DataFrame, dataset: DataFrame) -> DataFrame:
+    """(file, record_no, csv, json): each log's dataset as text, record by record.
+
+    Record 0 is the CSV header. The ``json`` pieces of a log, in order, make
+    one array; the header has none unless nothing was sent.
+    """
+    fields = ["video_id", *CHAT_KEYS]
+    placed = ordered_lag(dataset, ["file"], "line_no", F.floor(F.col("line_no") / F.lit(LINE_BLOCK)))
+    counts = messages_per_log(lines, dataset)
+    header = counts.select("file", F.lit(0).cast("long").alias("record_no"), F.lit(",".join(fields)).alias("csv"),
+                           F.when(F.col("messages") == 0, "[]").alias("json"))
+    record = F.concat(F.when(F.col("_pos") == 1, "[").otherwise(","), F.to_json(F.struct(*fields)),
+                      F.when(F.col("_pos") == F.col("messages"), "]").otherwise(""))
+    return header.unionByName(placed.join(counts, "file").select(
+        "file", F.col("_pos").cast("long").alias("record_no"),
+        F.concat_ws(",", *[csv_value(F.col(c)) for c in fields]).alias("csv"), record.alias("json")))
+
+
 # ---------------------------------------------------------------- cadence
 
 def activity_stamps(lines: DataFrame) -> DataFrame:

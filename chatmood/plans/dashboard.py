@@ -9,10 +9,11 @@ from pyspark.sql.window import Window
 from chatmood.functions import labels as L
 from chatmood.functions.time import minute_label
 from chatmood.operators import enrich as E
+from chatmood.operators import metadata as MD
 from chatmood.operators import reports as R
 from chatmood.operators.scoring import scoring_lexicon
 from chatmood.plans import inputs as I
-from chatmood.plans.enrichment import VALID_RECORDS_SQL
+from chatmood.plans.enrichment import VALID_RECORDS_SQL, enrich_chat_by_video
 from chatmood.session import fresh_path
 
 DISPLAY = ("author", "message", "final_sentiment", "published_at")
@@ -195,7 +196,11 @@ def sentiment_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_trend(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     """Each video's last ``n`` messages as (HH:mm, +1/0/-1) points, oldest first."""
-    top = R.top_k(I.stored(spark, folder), ["video_id"], newest_first(), n, "_rn")
+    return trend_points(I.stored(spark, folder), n)
+
+
+def trend_points(stored: DataFrame, n: int = 50) -> DataFrame:
+    top = R.top_k(stored, ["video_id"], newest_first(), n, "_rn")
     size = F.count(F.lit(1)).over(Window.partitionBy("video_id"))
     return top.select("video_id", (size - F.col("_rn") + 1).cast("int").alias("position"),
                       minute_label("event_time").alias("time"),
@@ -215,7 +220,6 @@ def channel_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     Stored rows are reduced to per-video label counts before the join, so
     the join moves one row per video, not one per message.
     """
-    from chatmood.operators import metadata as MD
     per_video = I.stored(spark, folder).groupBy("video_id").agg(
         F.count(F.lit(1)).alias("messages"), *R.label_counts())
     channel = MD.video_channels(MD.video_details(I.table(spark, folder, "video_polls")))
@@ -227,6 +231,35 @@ def channel_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return agg.withColumn("negative_share", F.col("negative") / F.col("messages"))
 
 
+def dashboard_pages(stored: DataFrame, polls: DataFrame, channels: DataFrame) -> DataFrame:
+    """One row per video with everything its dashboard page shows.
+
+    Stored rows, polls and trend points are reduced to one row per video
+    before they are joined.
+    """
+    chat = stored.groupBy("video_id").agg(*R.label_counts())
+    trend = (trend_points(stored).groupBy("video_id")
+             .agg(F.array_sort(F.collect_list(F.struct("position", "time", "score"))).alias("points")))
+    about = MD.video_info(polls, channels).select("video_id", "title", "logo_url")
+    viewers = MD.latest_viewers(MD.viewer_counts(polls)).select("video_id", "viewers")
+    counts = {label: F.coalesce(label, F.lit(0)) for label in L.LABELS}
+    messages = sum(counts.values())
+    return (chat.join(about, "video_id", "full").join(viewers, "video_id", "left").join(trend, "video_id", "left")
+            .filter(F.col("video_id").isNotNull())
+            .select("video_id", "title", "logo_url", F.coalesce("viewers", F.lit(0)).alias("viewers"),
+                    messages.alias("messages"), *[n.alias(label) for label, n in counts.items()],
+                    *[F.when(messages > 0, R.pct(n, messages)).alias(f"{label}_pct") for label, n in counts.items()],
+                    F.transform(F.coalesce("points", F.array()), lambda p: F.struct(p["time"], p["score"]))
+                    .alias("trend")))
+
+
+def serve_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every video's dashboard page. All chat figures come from the kept
+    result table, so serving a page never enriches the chat again."""
+    return dashboard_pages(enrich_chat_by_video(spark, folder), I.table(spark, folder, "video_polls"),
+                           I.table(spark, folder, "channel_pages"))
+
+
 def rescore_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stored rows as a bucketed result table, re-score them with
     the current lexicon and merge only the changed rows back; returns the

@@ -99,6 +99,11 @@ def fit_lexicon_weights(spark: SparkSession, folder: str) -> DataFrame:
     return LR.fit_lexicon_weights(G.consensus(_gold(spark, folder)), I.lexicon(spark, folder))
 
 
+def expand_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated valences of the chat words and emoji that the lexicon lacks."""
+    return LR.expand_lexicon(E.distinct_texts(I.valid(spark, folder)), I.lexicon(spark, folder))
+
+
 def train_sentiment_classifier(spark: SparkSession, folder: str,
                                out: str | None = None) -> DataFrame:
     """Train a three-class classifier on consensus labels, report its

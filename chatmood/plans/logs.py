@@ -16,27 +16,35 @@ def _lines(spark, folder):
     return I.table(spark, folder, "log_lines")
 
 
-def export_dataset(dataset: DataFrame, csv_path: str, json_path: str) -> None:
-    """One CSV (header, untrimmed values, doubled quotes) and one JSON Lines
-    file per log file. Rows are grouped by file first, so each file's
-    records land in one output file."""
-    by_file = dataset.repartition("file")
-    (by_file.write.mode("overwrite").partitionBy("file")
-     .option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(csv_path))
-    by_file.write.mode("overwrite").partitionBy("file").json(json_path)
+def write_text_per_log(records: DataFrame, value: str, path: str) -> None:
+    """One text file per log file, its records in order."""
+    # A file name that cannot be null keeps the writer from sorting again, which would lose the order.
+    (records.withColumn("file", F.coalesce("file", F.lit("")))
+     .repartition("file").sortWithinPartitions("file", "record_no").select("file", value)
+     .write.partitionBy("file").text(path))
+
+
+def export_datasets(spark: SparkSession, folder: str) -> str:
+    """Recover the chat of every log and write it as a table, as one CSV file
+    and as one JSON array per log; returns the folder that holds them."""
+    lines, base = _lines(spark, folder), fresh_path(spark, "recovered")
+    LG.recover_dataset(lines).write.parquet(base + "/rows")
+    LG.dataset_records(lines, spark.read.parquet(base + "/rows")).write.parquet(base + "/records")
+    records = spark.read.parquet(base + "/records")
+    write_text_per_log(records, "csv", base + "/csv")
+    write_text_per_log(records.filter(F.col("json").isNotNull()), "json", base + "/json")
+    return base
 
 
 def recover_log_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Chat records recovered from producer send lines, exported as CSV and
     JSON per log file; returns the recovered rows."""
-    lines = _lines(spark, folder)
-    out = fresh_path(spark, "recovered")
-    LG.recover_dataset(lines).write.mode("overwrite").parquet(out)
-    dataset = spark.read.parquet(out)
-    export_dataset(dataset.drop("line_no"), out + "-csv", out + "-json")
-    return dataset
+    return spark.read.parquet(export_datasets(spark, folder) + "/rows")
+
+
+def export_log_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported CSV records of every log file, header first; a log without sends has only that."""
+    return spark.read.parquet(export_datasets(spark, folder) + "/records").select("file", "record_no", "csv")
 
 
 def messages_per_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatmood.functions import labels as L
+from chatmood.functions.time import parse_instant, seconds_between
+from chatmood.operators import decode as D
 from chatmood.operators import ingest as IG
+from chatmood.operators import logs as LG
+from chatmood.operators import metadata as MD
+from chatmood.operators.reports import label_counts
 from chatmood.plans import inputs as I
 from chatmood.plans.enrichment import BLANK_CLASS_SQL, DECODED_RECORDS_SQL, VALID_RECORDS_SQL
 from chatmood.session import apply_defaults, fresh_path
@@ -36,12 +42,24 @@ def run_enrichment(spark: SparkSession, folder: str, max_files_per_trigger: int
                    dedup_keys: tuple = ("message",)) -> dict:
     """Run the enrichment stream over a folder of landed chat files and
     return the paths of its store, audit, quarantine and checkpoint."""
-    base = _fresh(spark, "enrich-stream")
-    paths = {k: os.path.join(base, k) for k in ("store", "audit", "quarantine", "checkpoint")}
     wire = J.read_chat_stream(spark, table_path(folder, "chat_wire"), max_files_per_trigger)
-    _wait(J.start_enrichment(spark, wire, I.lexicon(spark, folder), paths["store"],
-                             paths["audit"], paths["quarantine"], paths["checkpoint"],
-                             dedup_keys=dedup_keys))
+    return enrich_topic(spark, wire, I.lexicon(spark, folder), dedup_keys)
+
+
+def enrich_topic(spark: SparkSession, wire: DataFrame, lexicon: DataFrame, dedup_keys: tuple,
+                 with_tail: bool = False) -> dict:
+    """Enrich a stream of chat records until it is drained, on request with a tail running beside the writer."""
+    base = _fresh(spark, "enrich-stream")
+    paths = {k: os.path.join(base, k) for k in ("store", "audit", "quarantine", "checkpoint", "tail")}
+    tail = J.start_tail(spark, paths["store"], lexicon, paths["tail"], base + "/tail-checkpoint") if with_tail else None
+    try:
+        _wait(J.start_enrichment(spark, wire, lexicon, paths["store"], paths["audit"], paths["quarantine"],
+                                 paths["checkpoint"], dedup_keys=dedup_keys))
+        if tail:
+            tail.processAllAvailable()
+    finally:
+        if tail:
+            tail.stop()
     return paths
 
 
@@ -60,7 +78,7 @@ def enrich_chat_stream_by_video(spark: SparkSession, folder: str) -> DataFrame:
 def stream_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The enrichment stream's batch log as a table: per micro-batch, its
     commit time and up to 20 stored rows with their four labels."""
-    return spark.read.parquet(run_enrichment(spark, folder)["audit"]).select(
+    return J.read_audit(spark, run_enrichment(spark, folder)["audit"]).select(
         "batch_id", "committed_at", "rows")
 
 
@@ -73,18 +91,64 @@ def compact_enriched_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_tail_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Tail the result store every two seconds into a delivery table; the
-    deliveries, with repeats removed, are exactly the stored rows."""
-    store = run_enrichment(spark, folder)["store"]
-    schema = J.read_store(spark, store, I.lexicon(spark, folder)).schema
-    out = _fresh(spark, "tail")
-    tail = J.read_store_stream(spark, store, schema).select(
-        "message", "video_id", "event_time", "final_sentiment", "batch_id")
-    q = J.start_query(tail.writeStream.format("parquet").option("path", out), out + "-checkpoint",
-                 {"processingTime": "2 seconds"})
-    q.processAllAvailable()
-    q.stop()
-    return spark.read.parquet(out).distinct()
+    """Tail the result store every two seconds, while it is written, into a
+    delivery table; the deliveries, with repeats removed, are exactly the
+    stored rows."""
+    wire = J.read_chat_stream(spark, table_path(folder, "chat_wire"))
+    paths = enrich_topic(spark, wire, I.lexicon(spark, folder), ("message",), with_tail=True)
+    return spark.read.parquet(paths["tail"]).distinct()
+
+
+def stream_commit_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video: time from a message's publication to the commit of the
+    micro-batch that stored it, by the stream's own batch log.
+
+    Rows are summed per video and batch first, so the join with the log
+    moves one row per pair of them.
+    """
+    paths = run_enrichment(spark, folder, dedup_keys=("video_id", "message"))
+    per_batch = (J.read_store(spark, paths["store"], I.lexicon(spark, folder)).groupBy("video_id", "batch_id")
+                 .agg(F.count("*").alias("n"), F.min("event_time").alias("oldest"),
+                      F.avg(F.unix_micros("event_time") / 1e6).alias("published")))
+    log = J.read_audit(spark, paths["audit"]).select("batch_id", "committed_at")
+    latency = F.unix_micros("committed_at") / 1e6 - F.col("published")
+    return (per_batch.join(log, "batch_id").groupBy("video_id")
+            .agg(F.sum("n").alias("stored"), F.count("*").alias("batches"), F.min("committed_at").alias("first_commit"),
+                 F.max("committed_at").alias("last_commit"),
+                 (F.sum(latency * F.col("n")) / F.sum("n")).alias("mean_latency_s"),
+                 F.max(seconds_between("oldest", "committed_at")).alias("max_latency_s")))
+
+
+def capture_to_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole service on landed API responses: the pages of live chats are
+    captured and published, and the topic is enriched as a stream and stored
+    once per (video, text) while a tail delivers the stored rows."""
+    live = MD.resolve_live_chats(I.table(spark, folder, "video_polls")).filter("capturable")
+    pages = I.table(spark, folder, "chat_pages").join(live, ["video_id", "live_chat_id"], "left_semi")
+    topic = capture_pages(spark, pages) + "/topic"
+    lexicon = I.lexicon(spark, folder)
+    paths = enrich_topic(spark, J.read_chat_stream(spark, topic), lexicon, ("video_id", "message"), with_tail=True)
+    return J.read_store(spark, paths["store"], lexicon).select(
+        "video_id", "message", "author", "published_at", "valence_sentiment", "polarity_sentiment", "sentiment_match",
+        "final_sentiment")
+
+
+def replay_logged_chat(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video: chat recovered from producer logs, published again and
+    enriched as a stream, with its rejected and stored rows and their labels."""
+    base = _fresh(spark, "replay")
+    recovered = LG.recover_dataset(I.table(spark, folder, "log_lines"))
+    reason = D.reject_reason(F.col("author"), F.col("message"), F.col("published_at"), parse_instant(F.col("published_at")))
+    recovered.withColumn("reject_reason", reason).write.parquet(base + "/recovered")
+    recovered = spark.read.parquet(base + "/recovered")
+    D.rejected_records(recovered).write.parquet(base + "/quarantine")
+    IG.topic_records(D.valid_records(recovered)).write.parquet(base + "/topic")
+    lexicon = I.lexicon(spark, folder)
+    store = enrich_topic(spark, J.read_chat_stream(spark, base + "/topic"), lexicon, ("video_id", "message"))["store"]
+    stored = J.read_store(spark, store, lexicon).groupBy("video_id").agg(F.count("*").alias("stored"), *label_counts())
+    sent = recovered.groupBy("video_id").agg(F.count("*").alias("recovered"), F.count("reject_reason").alias("rejected"))
+    return sent.join(stored, "video_id", "left").na.fill(0).select(
+        "video_id", "recovered", "rejected", "stored", *L.LABELS)
 
 
 def stream_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,16 +200,21 @@ def ingest_chat_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Validated, localized chat records from landed pages within the
     capture limits. Rejects go to a quarantine table, valid records are
     published as keyless JSON and a per-video report is written."""
-    pages = I.table(spark, folder, "chat_pages")
+    base = capture_pages(spark, I.table(spark, folder, "chat_pages"))
+    return D.valid_records(spark.read.parquet(base + "/candidates")).drop("reject_reason")
+
+
+def capture_pages(spark: SparkSession, pages: DataFrame) -> str:
+    """Capture landed pages; returns the folder with the candidates, quarantine, topic and report."""
     base = _fresh(spark, "ingest")
     IG.ingest_pages(pages).write.mode("overwrite").parquet(base + "/candidates")
     cand = spark.read.parquet(base + "/candidates")
     cand.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(base + "/quarantine")
     valid = cand.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    IG.wire_records(valid).write.mode("overwrite").text(base + "/topic")
+    IG.topic_records(valid).write.mode("overwrite").parquet(base + "/topic")
     valid.groupBy("video_id").agg(F.count(F.lit(1)).alias("published")) \
         .write.mode("overwrite").parquet(base + "/report")
-    return valid
+    return base
 
 
 def page_event_mix(spark: SparkSession, folder: str) -> DataFrame:
