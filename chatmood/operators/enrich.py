@@ -33,10 +33,10 @@ def clean_chat_text(valid: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> Da
 
 
 def score_distinct_texts(valid: DataFrame, lexicon: DataFrame,
-                         rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+                         rules: ScoringRules = DEFAULT_RULES, scorers: tuple = ("valence", "polarity")) -> DataFrame:
     """Scores and labels of each distinct text; scoring reuses the
     partitioning of the distinct step, so it adds no shuffle."""
-    return score_texts(distinct_texts(valid), lexicon, ["message"], rules)
+    return score_texts(distinct_texts(valid), lexicon, ["message"], rules, scorers=scorers)
 
 
 def first_arrivals_by_video(valid: DataFrame) -> DataFrame:

@@ -159,9 +159,11 @@ def scoring_lexicon(lexicon: DataFrame) -> DataFrame:
 
 def score_texts(df: DataFrame, lexicon: DataFrame, keys: list[str],
                 rules: ScoringRules = DEFAULT_RULES, message: str = "message",
-                lex: DataFrame | None = None) -> DataFrame:
+                lex: DataFrame | None = None, scorers: tuple = ("valence", "polarity")) -> DataFrame:
     """Add cleaned text, tokens, both scores and both labels to each row.
 
+    A scorer left out of ``scorers`` does not run, and its columns are missing.
+
     ``keys`` must identify rows uniquely; the aggregation back to one row
     per text groups by every input column, which keeps the input's hash
     partitioning on ``keys`` and so adds no shuffle when the input was
@@ -175,8 +177,8 @@ def score_texts(df: DataFrame, lexicon: DataFrame, keys: list[str],
     carried = base.columns
     words = base.select(*carried, TX.valence_tokens("valence_text").alias("_vt"),
                         F.filter("content_tokens", lambda t: t != "").alias("_pw"))
-    events = F.concat(_valence_events(F.col("_vt"), rules), _polarity_events(F.col("_pw"), rules))
-    exploded = words.select(*carried, F.explode_outer(events).alias("_e"))
+    events = {"valence": _valence_events(F.col("_vt"), rules), "polarity": _polarity_events(F.col("_pw"), rules)}
+    exploded = words.select(*carried, F.explode_outer(F.concat(*[events[s] for s in scorers])).alias("_e"))
     lex = lex if lex is not None else scoring_lexicon(lexicon)
     joined = exploded.join(lex, F.col("_e.tok") == F.col("_w"), "left")
     e = F.col("_e")
@@ -206,7 +208,8 @@ def score_texts(df: DataFrame, lexicon: DataFrame, keys: list[str],
             .withColumn("polarity_sentiment", L.sign_label(F.coalesce(F.col("_psum"), _dec("0"))))
             .withColumn("valence_matched", F.col("_vn") > 0)
             .withColumn("polarity_matched", F.col("_pn") > 0)
-            .drop("_vsum", "_psum", "_pn", "_vn"))
+            .drop("_vsum", "_psum", "_pn", "_vn",
+                  *[f"{s}_{c}" for s in events if s not in scorers for c in ("score", "sentiment", "matched")]))
 
 
 def fuse(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from chatmood.functions.time import minute_label
 from chatmood.operators import enrich as E
 from chatmood.operators import metadata as MD
 from chatmood.operators import reports as R
-from chatmood.operators.scoring import scoring_lexicon
+from chatmood.operators.scoring import label_texts, scoring_lexicon, with_clean_text
 from chatmood.plans import inputs as I
 from chatmood.plans.enrichment import VALID_RECORDS_SQL, enrich_chat_by_video
 from chatmood.session import fresh_path
@@ -27,6 +27,11 @@ def oldest_first() -> list:
     return [F.col("event_time").asc(), F.col("partition").asc(), F.col("offset").asc()]
 
 
+def labeled(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """Rows selected before scoring, with their scores and labels."""
+    return label_texts(rows, I.lexicon(spark, folder), ["video_id", "message"])
+
+
 def display_fields(df: DataFrame) -> list:
     """The four feed fields with the dashboard's defaults."""
     return [F.coalesce("author", F.lit("Unknown")).alias("author"),
@@ -80,7 +85,7 @@ def fusion_confusion(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each video's 20 most frequent content words."""
-    words = (I.stored(spark, folder)
+    words = (with_clean_text(I.arrivals(spark, folder))
              .select("video_id", F.explode("content_tokens").alias("token"))
              .filter(F.col("token") != "")
              .groupBy("video_id", "token").agg(F.count(F.lit(1)).alias("occurrences")))
@@ -90,7 +95,7 @@ def content_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per video: rows with at least one word each scorer knows."""
-    flags = E.enrich_by_video(I.valid(spark, folder), I.lexicon(spark, folder),
+    flags = E.enrich_by_video(I.valid_deliveries(spark, folder), I.lexicon(spark, folder),
                               extra=("valence_matched", "polarity_matched"))
     agg = flags.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -103,7 +108,7 @@ def lexicon_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 content words in most stored rows that no lexicon entry covers."""
-    stored = I.stored(spark, folder)
+    stored = with_clean_text(I.arrivals(spark, folder))
     lex = scoring_lexicon(I.lexicon(spark, folder))
     per_row = (stored.select("video_id", "message", F.explode("content_tokens").alias("token"))
                .filter(F.col("token") != "")
@@ -145,13 +150,13 @@ def sample_for_labeling(spark: SparkSession, folder: str, per_stratum: int = 20,
 
 def chat_history(spark: SparkSession, folder: str, n: int = 10000) -> DataFrame:
     """Each video's earliest ``n`` stored messages as display fields."""
-    top = R.top_k(I.stored(spark, folder), ["video_id"], oldest_first(), n)
+    top = labeled(spark, folder, R.top_k(I.arrivals(spark, folder), ["video_id"], oldest_first(), n))
     return top.select("video_id", "rank", *display_fields(top), "event_time")
 
 
 def latest_messages(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Each video's ``n`` newest stored messages, newest first."""
-    top = R.top_k(I.stored(spark, folder), ["video_id"], newest_first(), n)
+    top = labeled(spark, folder, R.top_k(I.arrivals(spark, folder), ["video_id"], newest_first(), n))
     return top.select("video_id", "rank", "message", "author", "published_at", "event_time",
                       "valence_sentiment", "polarity_sentiment", "sentiment_match",
                       "final_sentiment")
@@ -163,10 +168,11 @@ def messages_since(spark: SparkSession, folder: str,
 
     The next cursor is a scalar subquery (one value), not a window over all rows.
     """
-    stored = I.stored(spark, folder)
-    newer = stored.filter(F.col("event_time") > F.lit(cursor).cast("timestamp")) if cursor else stored
+    newer = I.arrivals(spark, folder)
+    if cursor:
+        newer = newer.filter(F.col("event_time") > F.lit(cursor).cast("timestamp"))
     next_cursor = newer.select(F.max("event_time")).scalar()
-    return newer.select("video_id", "message", "partition", "offset", "event_time",
+    return labeled(spark, folder, newer).select("video_id", "message", "partition", "offset", "event_time",
                         "final_sentiment", next_cursor.alias("next_cursor"))
 
 
@@ -196,11 +202,15 @@ def sentiment_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_trend(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     """Each video's last ``n`` messages as (HH:mm, +1/0/-1) points, oldest first."""
-    return trend_points(I.stored(spark, folder), n)
+    return trend_points(labeled(spark, folder, latest_rows(I.arrivals(spark, folder), n)))
+
+
+def latest_rows(rows: DataFrame, n: int = 50) -> DataFrame:
+    return R.top_k(rows, ["video_id"], newest_first(), n, "_rn")
 
 
-def trend_points(stored: DataFrame, n: int = 50) -> DataFrame:
-    top = R.top_k(stored, ["video_id"], newest_first(), n, "_rn")
+def trend_points(top: DataFrame) -> DataFrame:
+    """Numbered latest rows of each video as points, oldest first."""
     size = F.count(F.lit(1)).over(Window.partitionBy("video_id"))
     return top.select("video_id", (size - F.col("_rn") + 1).cast("int").alias("position"),
                       minute_label("event_time").alias("time"),
@@ -209,7 +219,7 @@ def trend_points(stored: DataFrame, n: int = 50) -> DataFrame:
 
 def stored_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of stored rows and of distinct video ids (null counts as one)."""
-    return I.stored(spark, folder).agg(
+    return I.arrivals(spark, folder).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct(F.struct("video_id")).alias("videos"))
 
@@ -238,7 +248,7 @@ def dashboard_pages(stored: DataFrame, polls: DataFrame, channels: DataFrame) ->
     before they are joined.
     """
     chat = stored.groupBy("video_id").agg(*R.label_counts())
-    trend = (trend_points(stored).groupBy("video_id")
+    trend = (trend_points(latest_rows(stored)).groupBy("video_id")
              .agg(F.array_sort(F.collect_list(F.struct("position", "time", "score"))).alias("points")))
     about = MD.video_info(polls, channels).select("video_id", "title", "logo_url")
     viewers = MD.latest_viewers(MD.viewer_counts(polls)).select("video_id", "viewers")

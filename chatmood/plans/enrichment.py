@@ -25,18 +25,18 @@ def decode_chat_wire(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_chat_text(spark: SparkSession, folder: str) -> DataFrame:
     """Both cleaned forms and the tokens of each distinct valid text."""
-    return E.clean_chat_text(I.valid(spark, folder))
+    return E.clean_chat_text(I.valid_deliveries(spark, folder))
 
 
 def valence_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Valence score and label of each distinct valid text."""
-    scored = E.score_distinct_texts(I.valid(spark, folder), I.lexicon(spark, folder))
+    scored = E.score_distinct_texts(I.valid_deliveries(spark, folder), I.lexicon(spark, folder), scorers=("valence",))
     return scored.select("message", "valence_score", "valence_sentiment")
 
 
 def polarity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Polarity score and label of each distinct valid text."""
-    scored = E.score_distinct_texts(I.valid(spark, folder), I.lexicon(spark, folder))
+    scored = E.score_distinct_texts(I.valid_deliveries(spark, folder), I.lexicon(spark, folder), scorers=("polarity",))
     return scored.select("message", "polarity_score", "polarity_sentiment")
 
 

@@ -101,7 +101,7 @@ def fit_lexicon_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def expand_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated valences of the chat words and emoji that the lexicon lacks."""
-    return LR.expand_lexicon(E.distinct_texts(I.valid(spark, folder)), I.lexicon(spark, folder))
+    return LR.expand_lexicon(E.distinct_texts(I.valid_deliveries(spark, folder)), I.lexicon(spark, folder))
 
 
 def train_sentiment_classifier(spark: SparkSession, folder: str,

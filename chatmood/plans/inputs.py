@@ -34,6 +34,20 @@ def lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "lexicon")
 
 
+def valid_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid records as delivered, some of them twice.
+
+    For jobs that keep one row per text or per (video, text): they drop
+    repeated deliveries on the way, so the raw records need no shuffle.
+    """
+    return D.valid_records(D.decode_records(table(spark, folder, "chat_wire")))
+
+
+def arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows before scoring: each (video, text) as it first arrived."""
+    return E.first_arrivals_by_video(valid_deliveries(spark, folder)).drop("broker_ts")
+
+
 def stored(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rows: per-video enrichment of first arrivals."""
-    return E.enrich_by_video(valid(spark, folder), lexicon(spark, folder))
+    return E.enrich_by_video(valid_deliveries(spark, folder), lexicon(spark, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chatmood.plans import activity, dashboard, gold, logs, metadata
+from chatmood.plans import activity, dashboard, enrichment, gold, logs, metadata
 from conftest import folder
 
 SF = "sf0.01"
@@ -49,3 +49,22 @@ def test_sessions_never_window_over_raw_records(spark):
     # windows run over per-(key, bucket) aggregates, after a partial aggregate
     first_window = plan.index("Window [")
     assert "HashAggregate" in plan[first_window:]
+
+
+def test_rows_are_selected_before_they_are_scored(spark):
+    """The lexicon join comes after the selection, and counting needs no lexicon at all."""
+    plan = plan_of(dashboard.latest_messages(spark, folder(SF)))
+    assert plan.index("BroadcastHashJoin") < plan.index("WindowGroupLimit")
+    for fn in (dashboard.stored_count, dashboard.content_word_counts):
+        assert "Join" not in plan_of(fn(spark, folder(SF)))
+
+
+def test_each_scorer_runs_alone(spark):
+    assert "polarity#" not in plan_of(enrichment.valence_scores(spark, folder(SF)))
+    assert "valence#" not in plan_of(enrichment.polarity_scores(spark, folder(SF)))
+
+
+def test_repeated_deliveries_are_dropped_by_the_first_arrival(spark):
+    """Raw records are not shuffled: each exchange below the scoring moves decoded rows."""
+    plan = plan_of(dashboard.stored_count(spark, folder(SF)))
+    assert "hashpartitioning(partition#" not in plan
