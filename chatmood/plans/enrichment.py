@@ -10,6 +10,7 @@ from chatmood.operators import decode as D
 from chatmood.operators import enrich as E
 from chatmood.plans import inputs as I
 from chatmood.session import fresh_path
+from chatmood.sources.landed import read_enriched
 
 
 def decode_chat_wire(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +45,7 @@ def enrich_chat_by_video(spark: SparkSession, folder: str) -> DataFrame:
     """Batch backfill: stored rows written as a table and read back."""
     path = fresh_path(spark, "stored")
     I.stored(spark, folder).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return read_enriched(spark, path)
 
 
 def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,11 +26,6 @@ def viewer_counts(spark: SparkSession, folder: str) -> DataFrame:
     return MD.viewer_counts(_polls(spark, folder))
 
 
-def latest_viewers_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch form of the live gauge: each video's latest poll."""
-    return MD.latest_viewers(MD.viewer_counts(_polls(spark, folder)))
-
-
 def video_details(spark: SparkSession, folder: str) -> DataFrame:
     return MD.video_details(_polls(spark, folder)).drop("polled_at")
 

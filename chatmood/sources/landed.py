@@ -48,7 +48,7 @@ def write_chat_stream(records: DataFrame, path: str | None = None, kafka: dict |
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
-    """The result store (Parquet, partitioned by batch id)."""
+    """A kept result store, as the batch or the streaming enrichment wrote it."""
     return spark.read.parquet(path)
 
 

@@ -69,11 +69,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def read_chat_wire(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "chat_wire")
-
-
-def read_lexicon(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "lexicon")

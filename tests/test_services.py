@@ -139,3 +139,11 @@ def test_new_words_solve_the_weight_rules(spark, world):
     weights = np.linalg.solve(np.eye(len(new)) - back @ (holds / sizes[:, None]), back @ (settled / sizes))
     expected = [{"word": w, "messages": int(holds[:, i].sum()), "valence": float(weights[i])} for w, i in place.items()]
     assert_rows(rows(gold.expand_lexicon(spark, world.folder)), expected, ("word",), 1e-6)
+
+
+def test_stream_store_by_video_and_message_total(spark, world):
+    got = rows(streams.enrich_chat_stream_by_video(spark, world.folder))
+    assert len(got) == len(world.stored)
+    assert {(r["video_id"], r["message"], r["final_sentiment"]) for r in got} == {
+        (r["video_id"], r["message"], r["final_sentiment"]) for r in world.stored}
+    assert rows(dashboard.total_messages(spark, world.folder)) == [{"total": len(world.stored)}]
