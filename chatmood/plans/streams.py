@@ -190,10 +190,9 @@ def stream_dedup_within(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records with repeats of a text per video dropped only within a
     ten-minute event-time horizon."""
     out = _fresh(spark, "dedup-within")
-    kept = J.dedup_within_stream(J.read_chat_stream(spark, table_path(folder, "chat_wire")))
-    q = J.start_query(kept.writeStream.format("parquet").option("path", out), out + "-checkpoint", None)
-    q.awaitTermination()
-    return spark.read.parquet(out)
+    wire = J.read_chat_stream(spark, table_path(folder, "chat_wire"))
+    J.start_dedup_within(wire, out, out + "-checkpoint").awaitTermination()
+    return J.read_dedup_within(wire, out)
 
 
 def ingest_chat_pages(spark: SparkSession, folder: str) -> DataFrame:
