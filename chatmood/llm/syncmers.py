@@ -3,8 +3,9 @@
 A k-mer is a run of ``K`` words. It is an anchor when the smallest of its
 inner ``S``-word substrings, by hash, stands at either end. Whether a k-mer is
 an anchor depends on its own words alone, so an edit elsewhere never moves
-it. A fingerprint keeps the smallest anchor hashes of the whole text, which
-makes fingerprints of texts of any length comparable.
+it. A fingerprint keeps every anchor of the text with the place of its first
+word, so a passage that two texts share gives both the same anchors, at the
+same distances from each other.
 
 A text with fewer words than a k-mer is one anchor; a null text or one
 without words has an empty fingerprint.
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 
 K = 6
 S = 2
-# Anchor hashes kept of each text.
-SKETCH = 128
 SPACE = r"[\x20\x09-\x0D]+"
 # Documents are put in id order by ranges of about this many rows, at most MAX_RANGES of them.
 ROWS_PER_RANGE = 1000
@@ -30,7 +29,7 @@ def shifted(values: Column, by: int) -> Column:
 
 
 def with_anchors(docs: DataFrame, text: str, out: str) -> DataFrame:
-    """Add the sorted array of a text's smallest anchor hashes.
+    """Add the array of a text's anchors (hash, place) in text order.
 
     Each step is a column of its own, so no array is computed once per element.
     """
@@ -41,31 +40,31 @@ def with_anchors(docs: DataFrame, text: str, out: str) -> DataFrame:
         F.slice("_w", 1, F.greatest(F.size("_w") - 1, F.lit(0))), shifted(F.col("_w"), 1),
         lambda a, b: F.xxhash64(a, b)))
     grams = F.arrays_zip(*[F.slice("_s", i + 1, F.greatest(F.size("_s") - inner + 1, F.lit(0))).alias(f"s{i}")
-                           for i in range(inner)])
+                           for i in range(inner)],
+                         F.sequence(F.lit(0), F.greatest(F.size("_w") - K, F.lit(0))).alias("place"))
     fields = [f"s{i}" for i in range(inner)]
     chosen = F.transform(
         F.filter(grams, lambda g: F.least(g["s0"], g[fields[-1]]) <= F.least(*[g[f] for f in fields])),
-        lambda g: F.xxhash64(*[g[f] for f in fields[::2]], g[fields[-1]]))
-    whole = F.when(F.size("_w") > 0, F.array(F.xxhash64("_w"))).otherwise(F.array().cast("array<bigint>"))
-    return (pairs.withColumn(out, F.when(F.size("_w") >= K, chosen).otherwise(whole))
-            .withColumn(out, F.slice(F.array_sort(F.array_distinct(out)), 1, SKETCH)).drop("_w", "_s"))
+        lambda g: F.struct(F.xxhash64(*[g[f] for f in fields[::2]], g[fields[-1]]).alias("hash"),
+                           g["place"].alias("place")))
+    whole = F.filter(F.array(F.struct(F.xxhash64("_w").alias("hash"), F.lit(0).alias("place"))),
+                     lambda _: F.size("_w") > 0)
+    return pairs.withColumn(out, F.when(F.size("_w") >= K, chosen).otherwise(whole)).drop("_w", "_s")
 
 
 def likeness(a: str, b: str) -> Column:
-    """Estimated share of anchors that two fingerprints have in common, 0 to 1.
+    """Share of different anchors that two texts have in common, 0 to 1, from all their anchor hashes.
 
-    The smallest hashes of the union are a fair sample of all anchors of both
-    texts; the share of them found on both sides estimates the overlap, given
-    relative to the mean number of anchors. Two empty fingerprints are alike.
+    It is relative to the mean number of different anchors. Two texts without anchors are alike.
     """
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    both = F.size(F.array_intersect(union, F.array_intersect(a, b)))
-    return F.when(F.size(union) == 0, 1.0).otherwise(2.0 * both / (both + F.size(union)))
+    both, total = F.size(F.array_intersect(a, b)), F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))
+    return F.when(total == 0, 1.0).otherwise(2.0 * both / total)
 
 
 def hex_fingerprint(anchors: str) -> Column:
-    """A fingerprint as text: 16 hexadecimal digits per anchor."""
-    return F.lower(F.array_join(F.transform(anchors, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+    """A fingerprint as text: per anchor 16 hexadecimal digits of its hash and 8 of its place."""
+    return F.lower(F.array_join(F.transform(anchors, lambda a: F.concat(
+        F.lpad(F.hex(a["hash"]), 16, "0"), F.lpad(F.hex(a["place"]), 8, "0"))), ""))
 
 
 def id_ranges(docs: DataFrame, doc_id: str) -> list[int]:
@@ -122,10 +121,10 @@ def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     placed, order = in_id_order(rows, "doc_id")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = (with_anchors(placed.withColumn("next_text", F.lead("text").over(order)), "text", "anchors")
-              .withColumn("next_anchors", F.lead("anchors").over(order)).where("NOT _guest")
+              .withColumn("next_hashes", F.lead("anchors.hash").over(order)).where("NOT _guest")
               .withColumn("edited_text", F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                                                   F.substring("next_text", F.lit(1), half))))
     return with_anchors(edited, "edited_text", "edited_anchors").select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), "edited_text", "anchors", "edited_anchors",
-        likeness("anchors", "edited_anchors").alias("near_edited"),
-        likeness("anchors", "next_anchors").alias("near_next"))
+        likeness("anchors.hash", "edited_anchors.hash").alias("near_edited"),
+        likeness("anchors.hash", "next_hashes").alias("near_next"))

@@ -67,6 +67,17 @@ def test_repeated_passages_go_from_later_documents(docs):
     assert {(5, 0, PASSAGE), (6, 80, ""), (7, 80, "intro end"), (None, 0, PASSAGE), (0, 0, "")} <= rows
 
 
+def test_fingerprints_place_a_short_passage_in_a_long_text(spark):
+    words = [f"w{i}" for i in range(20_000)]
+    texts = [(0, " ".join(words)), (1, "another start of " + " ".join(words[9000:9050]))]
+    rows = syncmers.edited_fingerprints(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    long, short = ({a["hash"]: a["place"] for a in r["anchors"]} for r in rows)
+    shared = long.keys() & short.keys()
+    assert len(long) > 7000 and len(shared) > 5
+    assert {long[h] - short[h] for h in shared} == {9000 - 3}
+    assert rows[0]["near_next"] == pytest.approx(2 * len(shared) / (len(long) + len(short)))
+
+
 def test_masking_and_extra_kinds():
     text = "IBAN GB82 WEST 1234 5698 7654 32, ssn 078-05-1120, card 4111 1111 1111 1111"
     spans = pii.find_spans(text)
