@@ -116,14 +116,20 @@ def train_network(texts: list[str], labels: list[str], epochs: int = 5, rate: fl
 
 
 def training_sample(labelled: DataFrame, text: str, label: str) -> tuple[list[str], list[str]]:
-    """A bounded sample: DOCS_PER_LANGUAGE documents per label, CHARS_PER_DOC characters from a random place of each."""
+    """A bounded sample: DOCS_PER_LANGUAGE different texts per label, CHARS_PER_DOC characters of each.
+
+    The characters come from a random place. Texts are chosen by their hashes alone, so copies take one place and only chosen texts travel.
+    """
     pick = F.xxhash64(F.col(text))
     start = F.pmod(pick, F.greatest(F.length(text) - CHARS_PER_DOC, F.lit(1))).cast("int") + 1
-    rows = (labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
-            .select(F.col(label).alias("label"), pick.alias("pick"),
-                    F.substring(F.col(text), start, F.lit(CHARS_PER_DOC)).alias("part"))
-            .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("pick", "part")))
-            .where(F.col("place") <= DOCS_PER_LANGUAGE).orderBy("label", "place").collect())
+    parts = (labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
+             .select(F.col(label).alias("label"), pick.alias("pick"),
+                     F.substring(F.col(text), start, F.lit(CHARS_PER_DOC)).alias("part")))
+    chosen = (parts.select("label", "pick").distinct()
+              .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("pick")))
+              .where(F.col("place") <= DOCS_PER_LANGUAGE).drop("place"))
+    rows = (parts.join(F.broadcast(chosen), ["label", "pick"], "left_semi").groupBy("label", "pick")
+            .agg(F.min("part").alias("part")).orderBy("label", "pick").collect())
     return [r["part"] for r in rows], [r["label"] for r in rows]
 
 

@@ -78,6 +78,13 @@ def test_fingerprints_place_a_short_passage_in_a_long_text(spark):
     assert rows[0]["near_next"] == pytest.approx(2 * len(shared) / (len(long) + len(short)))
 
 
+def test_copies_take_one_place_in_the_language_sample(spark):
+    texts = [f"text number {i}" for i in range(5)]
+    rows = spark.createDataFrame([(t, "en") for t in texts for _ in range(600)], "text string, lang string")
+    parts, labels = language_id.training_sample(rows, "text", "lang")
+    assert sorted(parts) == texts and labels == ["en"] * 5
+
+
 def test_masking_and_extra_kinds():
     text = "IBAN GB82 WEST 1234 5698 7654 32, ssn 078-05-1120, card 4111 1111 1111 1111"
     spans = pii.find_spans(text)
