@@ -28,8 +28,8 @@ WINDOWS_AT_ONCE = 16
 DOCS_PER_LANGUAGE = 500
 CHARS_PER_DOC = 1024
 UNDETERMINED = "und"
-# Documents below this score have no clear language.
-LEAST_SCORE = 0.3
+# Documents less clear than this, from 0 (an even guess) to 1 (certain), have no clear language.
+LEAST_CLEARNESS = 0.3
 
 
 @dataclass
@@ -145,8 +145,13 @@ def predict_text(net: ByteNetwork, text: str | None) -> tuple[str, float]:
     return net.languages[best], float(min(1.0, total[best] / lengths.sum()))
 
 
+def clearness(score: float, languages: int) -> float:
+    """How far a score lies from an even guess among the languages (0) towards certainty (1)."""
+    return (score * languages - 1) / (languages - 1) if languages > 1 else score
+
+
 def language_predictor(labelled: DataFrame, text: str = "text", label: str = "lang"):
-    """Train on labelled documents; returns a function from a text column to struct (lang, score).
+    """Train on labelled documents; returns a function from a text column to struct (lang, score, clear).
 
     A null text and a text without letters are ``und`` with score 0. Without
     any labelled row every text is ``und``.
@@ -154,14 +159,15 @@ def language_predictor(labelled: DataFrame, text: str = "text", label: str = "la
     texts, labels = training_sample(labelled, text, label)
     net = train_network(texts, labels) if texts else None
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, clear double")
     def predicted(values: pd.Series) -> pd.DataFrame:
         rows = [predict_text(net, t) if net else (UNDETERMINED, 0.0) for t in values]
-        return pd.DataFrame(rows, columns=["lang", "score"])
+        rows = [(lang, score, clearness(score, len(net.languages)) if net else 0.0) for lang, score in rows]
+        return pd.DataFrame(rows, columns=["lang", "score", "clear"])
     return predicted
 
 
-def keep_clear_language(docs: DataFrame, predictor, text: str = "text", least: float = LEAST_SCORE) -> DataFrame:
+def keep_clear_language(docs: DataFrame, predictor, text: str = "text", least: float = LEAST_CLEARNESS) -> DataFrame:
     """Documents whose text has a recognisable language, with their columns unchanged."""
     found: Column = predictor(F.col(text))
-    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= least))
+    return docs.where((found["lang"] != UNDETERMINED) & (found["clear"] >= least))

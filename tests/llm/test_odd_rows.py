@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 
 import corpus_pipeline
@@ -85,6 +86,15 @@ def test_copies_take_one_place_in_the_language_sample(spark):
     assert sorted(parts) == texts and labels == ["en"] * 5
 
 
+def test_texts_between_two_languages_are_not_clear(spark):
+    """Made-up languages with letters of their own; the last text is half in each."""
+    pick = random.Random(3)
+    texts = [("".join(pick.choices(letters, k=256)), letters) for letters in ("abcd", "wxyz") for _ in range(400)]
+    docs = spark.createDataFrame([*texts, (texts[0][0] + texts[-1][0], None)], "text string, lang string")
+    kept = language_id.keep_clear_language(docs, language_id.language_predictor(docs))
+    assert kept.count() == len(texts) and kept.where("lang IS NULL").isEmpty()
+
+
 def test_masking_and_extra_kinds():
     text = "IBAN GB82 WEST 1234 5698 7654 32, ssn 078-05-1120, card 4111 1111 1111 1111"
     spans = pii.find_spans(text)
