@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatmood.llm import (chat_format, decontaminate, language_id, mixing, phrase_index, pii, quality, repeats, simhash,
-                          syncmers)
+from chatmood.llm import (chat_format, decontaminate, language_id, minhash_forest, mixing, phrase_index, pii, quality,
+                          repeats, simhash, syncmers)
 from chatmood.sources.tables import table_path
 
 # Python operators receive texts in batches of at most this many rows, which bounds their memory.
@@ -103,3 +103,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     groups = simhash.simhash_groups(read(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with similar word shingles that each document belongs to, and which one of it stays."""
+    groups = minhash_forest.minhash_groups(read(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
