@@ -22,8 +22,8 @@ CHAT_FIELDS = ("video_id", "author", "message", "published_at")
 RECORDS_SCHEMA = T.ArrayType(T.StructType(
     [T.StructField(name, T.StringType()) for name in CHAT_FIELDS] + [T.StructField("_end", T.IntegerType())]))
 
-# Strict JSON: single-quoted text is not JSON.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# Strict JSON: it has neither single-quoted text nor NaN.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 REJECT_REASONS = ("malformed", "blank_author", "blank_message",
                   "blank_published_at", "bad_timestamp")

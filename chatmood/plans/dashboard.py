@@ -13,7 +13,8 @@ from chatmood.operators import metadata as MD
 from chatmood.operators import reports as R
 from chatmood.operators.scoring import label_texts, scoring_lexicon, with_clean_text
 from chatmood.plans import inputs as I
-from chatmood.plans.enrichment import VALID_RECORDS_SQL, enrich_chat_by_video
+from chatmood.plans.enrichment import VALID_RECORDS_SQL
+from chatmood.plans.kept import kept_rows
 from chatmood.session import fresh_path
 
 DISPLAY = ("author", "message", "final_sentiment", "published_at")
@@ -263,10 +264,10 @@ def dashboard_pages(stored: DataFrame, polls: DataFrame, channels: DataFrame) ->
                     .alias("trend")))
 
 
-def serve_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Every video's dashboard page. All chat figures come from the kept
-    result table, so serving a page never enriches the chat again."""
-    return dashboard_pages(enrich_chat_by_video(spark, folder), I.table(spark, folder, "video_polls"),
+def serve_dashboard(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Every video's dashboard page from the kept result store. Chat that the
+    store has is never enriched again; ``store`` names one kept by earlier sessions."""
+    return dashboard_pages(kept_rows(spark, folder, store), I.table(spark, folder, "video_polls"),
                            I.table(spark, folder, "channel_pages"))
 
 

@@ -131,8 +131,8 @@ def test_enrichment_plan_is_one_shuffle_and_jvm_only(spark):
     plan = I.stored(spark, folder(SF))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    # the dedup of deliveries and the per-video first arrival are the only exchanges
-    assert plan.count("Exchange hashpartitioning") == 2
+    # the per-video first arrival, which drops repeated deliveries on the way, is the only exchange
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_merge_after_a_lexicon_change_touches_only_changed_buckets(spark, w):

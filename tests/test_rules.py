@@ -135,12 +135,14 @@ def test_decode_reasons_in_order(spark):
               '{"author": "a", "message": "m", "published_at": ""}',
               '{"author": "a", "message": "m", "published_at": "2024-13-01T00:00:00Z"}',
               "{'author': 'a'}", '{"author": "a"', "null", "[]",
+              '{"author": "a", "message": "m", "published_at": "2024-01-01T00:00:00Z", "x": NaN}',
+              '{"author": "a", "message": "m", "published_at": "2024-01-01T00:00:00Z", "x": +INF}',
               '{"author": "a", "message": "m", "published_at": "2024-01-01T00:00:00Z"}']
     wire = spark.createDataFrame([(0, i, dt.datetime(2024, 1, 1), v.encode()) for i, v in enumerate(values)],
                                  "partition int, offset bigint, broker_ts timestamp, value binary")
     got = [r.reject_reason for r in D.decode_records(wire).orderBy("offset").collect()]
     assert got == ["blank_author", "blank_message", "blank_published_at", "bad_timestamp",
-                   "malformed", "malformed", "malformed", "malformed", None]
+                   *["malformed"] * 6, None]
 
 
 def test_first_arrival_is_idempotent_and_keeps_case(spark):
