@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from chatmood.operators import decode as D
 from chatmood.operators import enrich as E
+from chatmood.operators.phrases import word_pairs
 from chatmood.plans import inputs as I
 from chatmood.session import fresh_path
 from chatmood.sources.landed import read_enriched
@@ -29,6 +30,11 @@ def clean_chat_text(spark: SparkSession, folder: str) -> DataFrame:
     return E.clean_chat_text(I.valid_deliveries(spark, folder))
 
 
+def chat_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of neighbouring words in distinct valid texts, with how strongly they belong together."""
+    return word_pairs(E.clean_chat_text(I.valid_deliveries(spark, folder)), "tokens")
+
+
 def valence_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Valence score and label of each distinct valid text."""
     scored = E.score_distinct_texts(I.valid_deliveries(spark, folder), I.lexicon(spark, folder), scorers=("valence",))

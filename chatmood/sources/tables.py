@@ -33,6 +33,12 @@ VIDEO_POLLS_SCHEMA = (
     "activeLiveChatId: STRING, concurrentViewers: STRING>>>"
 )
 
+# One video API response of the dashboard header per row; ids follow the order of landing.
+TITLE_POLLS_SCHEMA = (
+    "poll_id BIGINT, video_id STRING, polled_at TIMESTAMP, landed_at TIMESTAMP, "
+    "items ARRAY<STRUCT<id: STRING, snippet: STRUCT<title: STRING, channelId: STRING>>>"
+)
+
 # One channel API response per row.
 CHANNEL_PAGES_SCHEMA = (
     "channel_id STRING, fetched_at TIMESTAMP, "
@@ -54,6 +60,7 @@ SCHEMAS = {
     "chat_wire": CHAT_WIRE_SCHEMA,
     "chat_pages": CHAT_PAGES_SCHEMA,
     "video_polls": VIDEO_POLLS_SCHEMA,
+    "title_polls": TITLE_POLLS_SCHEMA,
     "channel_pages": CHANNEL_PAGES_SCHEMA,
     "lexicon": LEXICON_SCHEMA,
     "log_lines": LOG_LINES_SCHEMA,
