@@ -62,20 +62,22 @@ def arrivals_of(valid: DataFrame) -> DataFrame:
     return first_arrival(valid, ["video_id", "message"], ["author", "published_at", "event_time"], count_as="copies")
 
 
-def with_labels(changed: DataFrame, rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+def with_labels(changed: DataFrame, rows: DataFrame, lexicon: DataFrame, lex: DataFrame | None = None) -> DataFrame:
     """Add the derived columns: those of stored rows with the same text; only texts that the store lacks are scored."""
     texts = changed.select("message").distinct()
     held = (rows.join(texts, "message", "left_semi").groupBy("message")
             .agg(F.first(F.struct(*DERIVED)).alias("derived")).select("message", "derived.*"))
-    fresh = label_texts(texts.join(rows, "message", "left_anti"), lexicon, ["message"])
+    fresh = label_texts(texts.join(rows, "message", "left_anti"), lexicon, ["message"], lex=lex)
     return changed.join(held.unionByName(fresh.select(*held.columns)), "message")
 
 
-def refresh_store(path: str, arrivals: DataFrame, lexicon: DataFrame, load: str) -> None:
-    """Merge the ``arrivals`` of new records into the store; its new entries go to the folder named by ``load``."""
+def refresh_store(path: str, arrivals: DataFrame, lexicon: DataFrame, load: str, lex: DataFrame | None = None) -> None:
+    """Merge the ``arrivals`` of new records into the store; its new entries go to the folder named by ``load``.
+
+    Several loads in a row can share the join side ``lex`` of the lexicon.
+    """
     spark = arrivals.sparkSession
     checkpoint_root(spark)
-    create_store(spark, path)
     rows = current_rows(read_entries(spark, path))
     arrival = F.struct(*ARRIVAL_ORDER)
     held = rows.select(F.col("video_id").alias("held_video"), F.col("message").alias("held_message"), arrival.alias("held"))
@@ -84,7 +86,7 @@ def refresh_store(path: str, arrivals: DataFrame, lexicon: DataFrame, load: str)
                .withColumn("status", F.when(F.col("held").isNull(), ADDED).otherwise(REPLACED))
                .drop("held_video", "held_message", "copies").checkpoint())
     markers = changed.where("held IS NOT NULL").select("held.partition", "held.offset", F.lit(SUPERSEDED).alias("status"))
-    entries = with_labels(changed, rows, lexicon).drop("held").unionByName(markers, allowMissingColumns=True)
+    entries = with_labels(changed, rows, lexicon, lex).drop("held").unionByName(markers, allowMissingColumns=True)
     append_entries(entries.withColumn("load", F.lit(load)), path)
 
 

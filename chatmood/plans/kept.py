@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from chatmood.functions import labels as L
 from chatmood.operators import decode as D
 from chatmood.operators import kept as K
+from chatmood.operators.scoring import scoring_lexicon
 from chatmood.plans import inputs as I
 from chatmood.session import checkpoint_root, fresh_path
 from chatmood.sources.tables import CHAT_WIRE_SCHEMA
@@ -29,13 +30,14 @@ def backfill_result_store(spark: SparkSession, folder: str) -> DataFrame:
     """
     wire, lexicon, store = I.table(spark, folder, "chat_wire"), I.lexicon(spark, folder), fresh_path(spark, "kept")
     K.create_store(spark, store)
+    lex = scoring_lexicon(lexicon)
     days = sorted((r[0] for r in wire.select(F.to_date("broker_ts")).distinct().collect()), reverse=True)
     records = []
     for day in days:
         of_day = wire.where((F.col("broker_ts") >= F.lit(str(day)).cast("timestamp"))
                             & (F.col("broker_ts") < F.date_add(F.lit(str(day)).cast("date"), 1).cast("timestamp")))
         arrivals = K.arrivals_of(D.valid_records(D.decode_chat_wire(of_day))).checkpoint()
-        K.refresh_store(store, arrivals, lexicon, str(day))
+        K.refresh_store(store, arrivals, lexicon, str(day), lex)
         records.append((day, arrivals.agg(F.sum("copies")).first()[0] or 0))
     # One row per day, so the running totals need no partitions.
     so_far = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
@@ -70,10 +72,10 @@ def kept_rows(spark: SparkSession, folder: str, store: str | None = None) -> Dat
         known = {tuple(r) for r in spark.read.schema(SOURCE_SCHEMA).parquet(path + "/sources").collect()}
         if known <= landed:
             break
+    K.create_store(spark, path + "/rows")
     if new := sorted(landed - known):
         records = spark.read.schema(CHAT_WIRE_SCHEMA).parquet(*[file for file, _, _ in new])
         arrivals = K.arrivals_of(D.valid_records(D.decode_records(records)))
         K.refresh_store(path + "/rows", arrivals, lexicon, uuid4().hex)
         spark.createDataFrame(new, SOURCE_SCHEMA).write.mode("append").parquet(path + "/sources")
-    K.create_store(spark, path + "/rows")
     return K.read_rows(spark, path + "/rows")

@@ -33,11 +33,6 @@ def _fresh(spark: SparkSession, name: str) -> str:
     return fresh_path(spark, name)
 
 
-def _wait(queries) -> None:
-    for q in queries:
-        q.awaitTermination()
-
-
 def run_enrichment(spark: SparkSession, folder: str, max_files_per_trigger: int = J.FILES_PER_TRIGGER,
                    dedup_keys: tuple = ("message",)) -> dict:
     """Run the enrichment stream over a folder of landed chat files and
@@ -53,8 +48,8 @@ def enrich_topic(spark: SparkSession, wire: DataFrame, lexicon: DataFrame, dedup
     paths = {k: os.path.join(base, k) for k in ("store", "audit", "quarantine", "checkpoint", "tail")}
     tail = J.start_tail(spark, paths["store"], lexicon, paths["tail"], base + "/tail-checkpoint") if with_tail else None
     try:
-        _wait(J.start_enrichment(spark, wire, lexicon, paths["store"], paths["audit"], paths["quarantine"],
-                                 paths["checkpoint"], dedup_keys=dedup_keys))
+        J.start_enrichment(spark, wire, lexicon, paths["store"], paths["audit"], paths["quarantine"],
+                           paths["checkpoint"], dedup_keys=dedup_keys).awaitTermination()
         if tail:
             tail.processAllAvailable()
     finally:
@@ -158,23 +153,24 @@ def stream_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = _fresh(spark, "sentiment-counts")
     agg = J.sentiment_count_stream(J.read_store_stream(spark, store, schema))
     J.start_complete_aggregate(agg, out, out + "-checkpoint").awaitTermination()
-    return J.three_labels(spark.read.parquet(out), spark)
+    return J.three_labels(J.read_complete(agg, out), spark)
 
 
 def stream_chat_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-video, per-minute chat counts from the landed stream."""
-    out = _fresh(spark, "chat-rate")
-    agg = J.chat_rate_stream(J.read_chat_stream(spark, table_path(folder, "chat_wire")))
-    J.start_complete_aggregate(agg, out, out + "-checkpoint").awaitTermination()
-    return spark.read.parquet(out)
+    return counted(spark, "chat-rate", J.chat_minutes(J.read_chat_stream(spark, table_path(folder, "chat_wire"))))
 
 
 def stream_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of rejected records per reason."""
-    out = _fresh(spark, "rejects")
-    agg = J.reject_monitor_stream(J.read_chat_stream(spark, table_path(folder, "chat_wire")))
-    J.start_complete_aggregate(agg, out, out + "-checkpoint").awaitTermination()
-    return spark.read.parquet(out)
+    return counted(spark, "rejects", J.rejections(J.read_chat_stream(spark, table_path(folder, "chat_wire"))))
+
+
+def counted(spark: SparkSession, name: str, records: DataFrame) -> DataFrame:
+    """Drain a stream of records into a table of their counts."""
+    out = _fresh(spark, name)
+    J.start_counts(records, out, out + "-checkpoint").awaitTermination()
+    return J.read_counts(records, out)
 
 
 def latest_viewers(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,16 +179,16 @@ def latest_viewers(spark: SparkSession, folder: str) -> DataFrame:
     out = _fresh(spark, "latest-viewers")
     agg = J.latest_viewer_stream(J.read_poll_stream(spark, table_path(folder, "video_polls")))
     J.start_complete_aggregate(agg, out, out + "-checkpoint").awaitTermination()
-    return spark.read.parquet(out).select("video_id", "polled_at", "viewers", "poll_id")
+    return J.read_complete(agg, out).select("video_id", "polled_at", "viewers", "poll_id")
 
 
 def stream_dedup_within(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records with repeats of a text per video dropped only within a
     ten-minute event-time horizon."""
     out = _fresh(spark, "dedup-within")
-    wire = J.read_chat_stream(spark, table_path(folder, "chat_wire"))
-    J.start_dedup_within(wire, out, out + "-checkpoint").awaitTermination()
-    return J.read_dedup_within(wire, out)
+    kept = J.dedup_within(J.read_chat_stream(spark, table_path(folder, "chat_wire")))
+    J.start_query(kept.writeStream.format("parquet").option("path", out), out + "-checkpoint", None).awaitTermination()
+    return spark.read.schema(kept.schema).parquet(out)
 
 
 def ingest_chat_pages(spark: SparkSession, folder: str) -> DataFrame:
