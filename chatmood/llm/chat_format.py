@@ -32,11 +32,14 @@ START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = ("", "system", "user", "assistant")
 NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 MERGE_COST = 1.0
-RELABEL_COST = 2.0
 UNKNOWN_COST = 0.5
 INSERT_COST = 3.0
+# Dearer than any insertion: what one speaker said is not put in another's mouth to save a turn.
+RELABEL_COST = 7.0
 TURNS_PER_BLOCK = 1024
 HEADER, FOOTER = "<|im_start|>", "<|im_end|>\n"
+# Markers inside a text lose their form, so that no text can open or close a turn.
+MARKER, HARMLESS = r"<\|(im_start|im_end)\|>", "< |$1| >"
 ENDS = ArrayType(StructType().add("entry", "integer").add("leave", "integer"))
 REPAIRS = ArrayType(StructType().add("role", "string").add("action", "string").add("opening", "string"))
 
@@ -139,7 +142,8 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     are its training text. Turns are ordered by number, numberless ones last,
     ties by role and text; repeated rows are turns of their own and merge.
     Rows without a conversation id form one conversation. A null text is an
-    empty turn. An empty table gives an empty result.
+    empty turn. Turn markers in a text are written in a harmless form. An empty
+    table gives an empty result.
     """
     # Turn numbers cut a conversation into ranges first, so no task sorts all of it.
     stretch = F.coalesce(F.floor(F.col(turn).cast("long") / turns_per_block), F.lit(2 ** 62))
@@ -176,7 +180,8 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
                 (F.col("closes") & (F.col("t.turns.position") == F.col("end"))).alias("last")))
     texts = rows.select("conv_id", "stretch", "turn", "text",
                         F.row_number().over(within.orderBy("turn", "label", "text")).alias("within"))
-    rendered = F.concat("opening", F.coalesce("text", F.lit("")), F.when(F.col("last"), FOOTER).otherwise(""))
+    harmless = F.regexp_replace(F.coalesce("text", F.lit("")), MARKER, HARMLESS)
+    rendered = F.concat("opening", harmless, F.when(F.col("last"), FOOTER).otherwise(""))
     return (texts.join(repaired, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("at"))
                        & (F.col("within") == F.col("nth")))
             .select("conv_id", "position", "turn", "role", "action", rendered.alias("rendered")))

@@ -15,6 +15,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatmood.session import checkpoint_root
+
 WINDOW = 10
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Above this many benchmark windows the join is left to shuffle instead of broadcast.
@@ -71,7 +73,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", te
     reported together.
     """
     grams, lengths = benchmark_windows(items, item_id, item_text, window)
-    grams = grams.persist()
+    checkpoint_root(docs.sparkSession)
+    grams = grams.checkpoint()
     if grams.count() <= BROADCAST_WINDOWS:
         grams = F.broadcast(grams)
     # The first element stands for the document itself, so one pass also reports documents without hits.
@@ -88,12 +91,16 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", te
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                      **options) -> DataFrame:
-    """Documents that share no window with a benchmark item, with all their columns."""
-    hit = (benchmark_hits(docs, items, doc_id, text, **options).where(F.size("hits") > 0)
-           .select(F.col("doc_id").alias("__hit_id")))
-    return docs.join(hit, docs[doc_id].eqNullSafe(F.col("__hit_id")), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
+    """Documents that share no window with a benchmark item, with all their columns.
+
+    Texts are judged, not ids, so rows without an id or with a shared one are judged one by one.
+    """
+    digest = F.md5(text)
+    texts = docs.select(digest.alias("digest"), F.col(text).alias("text"))
+    hit = (benchmark_hits(texts, items, "digest", **options).where(F.size("hits") > 0)
+           .select(F.col("doc_id").alias("__hit")))
+    return docs.join(hit, digest == F.col("__hit"), "left_anti")
 
 
 def remove_hits(text: Column, hits: Column) -> Column:

@@ -21,7 +21,9 @@ the same task is reported at once. A group of copies therefore reaches a
 shard as a few rows per task, whatever its size.
 
 Null and empty texts and documents shorter than a passage stay as they are,
-and so do documents without an id, which have no place in the order.
+and so do documents without an id, which have no place in the order. Where
+different texts share an id, each counts as a document of its own, in the order
+of their digests.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatmood.session import checkpoint_root
+
 WINDOW = 50
 # Items that are indexed together, unless one anchor has more.
 SHARD_ITEMS = 1 << 19
@@ -292,12 +296,27 @@ def kept_places(length: int, runs: list[bytes] | None) -> np.ndarray:
     return np.cumsum(change[:-1]) == 0
 
 
+def told_apart(rows: DataFrame) -> DataFrame:
+    """Rows (id, text) with a ``doc_id`` in the order of the ids that no two different texts share.
+
+    Ids are numbered anew only if some of them are shared; equal rows stay equal.
+    """
+    digest = F.coalesce(F.md5("text"), F.lit(""))
+    texts = rows.where("id IS NOT NULL").select("id", digest.alias("digest")).distinct()
+    if texts.groupBy("id").count().where("count > 1").isEmpty():
+        return rows.withColumn("doc_id", F.col("id"))
+    checkpoint_root(rows.sparkSession)
+    numbers = (texts.repartitionByRange("id", "digest").sortWithinPartitions("id", "digest")
+               .withColumn("doc_id", F.monotonically_increasing_id()).checkpoint())
+    return rows.withColumn("digest", digest).join(numbers, ["id", "digest"], "left").drop("digest")
+
+
 def with_repeated_runs(docs: DataFrame, items: Items, index: Index, kind: np.dtype, doc_id: str,
                        text: str) -> DataFrame:
     """(doc_id, text, runs) of every document; ``runs`` lists what ``kept_places`` removes, or is null."""
     spark = docs.sparkSession
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    rows = told_apart(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")))
     # Documents are compared as wholes first. All joins read the texts by the same exchange, written once.
     digests = rows.where("length(text) > 0").select("doc_id", F.md5("text").alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -312,4 +331,4 @@ def with_repeated_runs(docs: DataFrame, items: Items, index: Index, kind: np.dty
     runs = (stretches.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(repeated_runs(index, kind), "doc_id long, runs binary")
             .groupBy("doc_id").agg(F.collect_list("runs").alias("runs")))
-    return rows.join(runs, "doc_id", "left")
+    return rows.join(runs, "doc_id", "left").select(F.col("id").alias("doc_id"), "text", "runs")

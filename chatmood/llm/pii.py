@@ -1,9 +1,9 @@
 """Personal data: patterns propose spans, checksums confirm them, context adjusts the score.
 
 Five kinds are proposed by pattern: e-mail addresses, IPv4 addresses,
-payment cards, international phone numbers and bank accounts (IBAN), plus
-social security numbers, which have no checksum and therefore count only
-beside a word that names them. Spans are in code points, end exclusive.
+payment cards, international phone numbers and bank accounts (IBAN). Social
+security numbers and secrets such as API keys have no checksum and therefore
+count only beside a word that names them. Spans are in code points, end exclusive.
 
 A null or empty text has no spans. Every pattern runs in linear time, so one
 very long run of digits or letters does not stall a task.
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
+KINDS = ("email", "ip", "card", "phone", "iban", "ssn", "secret")
 SPANS_TYPE = ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer")
                        .add("score", "double"))
 
@@ -28,9 +28,23 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+IBAN = re.compile(r"\b([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
+SECRET = re.compile(r"[A-Za-z0-9_/+=-]{20,}+")
+LONGEST_SECRET = 200
+# Length of a bank account number (IBAN) by country, as ISO 13616 registers it.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21,
+    "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27,
+    "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27,
+    "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25,
+    "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TL": 23,
+    "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
+ACCOUNTS = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(IBAN_LENGTHS.values())}
+
 # Words within CONTEXT_CHARS of a span that speak for or against its kind.
 CONTEXT_CHARS = 40
 SUPPORTING = {
@@ -40,10 +54,11 @@ SUPPORTING = {
     "phone": ("phone", "call", "tel", "mobile"),
     "iban": ("iban", "account", "bank", "transfer"),
     "ssn": ("ssn", "social", "security"),
+    "secret": ("key", "token", "secret", "password", "credential"),
 }
 OPPOSING = ("version", "release", "isbn", "example", "serial")
 # A confirmed span starts at its kind's score; a context word moves it by CONTEXT_STEP.
-START_SCORE = {"email": 0.8, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.4}
+START_SCORE = {"email": 0.8, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.4, "secret": 0.4}
 CONTEXT_STEP = 0.15
 ACCEPT = 0.5
 # Kinds whose pattern and checksum alone decide; context changes only their score.
@@ -103,11 +118,14 @@ def confirmed_spans(text: str) -> Iterator[tuple[str, int, int]]:
         if 9 <= len(only_digits(m[0])) <= 15:
             yield "phone", m.start(), m.end()
     for m in IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and passes_mod97(account):
-            yield "iban", m.start(), m.end()
+        rest = ACCOUNTS[IBAN_LENGTHS[m[1]]].match(text, m.end()) if m[1] in IBAN_LENGTHS else None
+        if rest and passes_mod97((m[0] + rest[0]).replace(" ", "")):
+            yield "iban", m.start(), rest.end()
     for m in SSN.finditer(text):
         yield "ssn", m.start(), m.end()
+    for m in SECRET.finditer(text):
+        if len(m[0]) <= LONGEST_SECRET and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]):
+            yield "secret", m.start(), m.end()
 
 
 def context_score(text: str, kind: str, start: int, end: int) -> float:

@@ -106,8 +106,12 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("__id"), F.col(label).alias("label"))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    order = Window.partitionBy("label").orderBy(F.xxhash64("__id"), "__id")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= DOCS_PER_LABEL)
+    # Twice as many as needed lie below this bound of the hash, so few rows are ranked, however many have labels.
+    pick = F.xxhash64("__id")
+    bounds = {k: min(2 ** 63 - 1, int(2 ** 65 * DOCS_PER_LABEL / n) - 2 ** 63) for k, n in counts.items()}
+    low = F.coalesce(*[F.when(F.col("label") == k, pick <= bound) for k, bound in bounds.items()], F.lit(False))
+    order = Window.partitionBy("label").orderBy(pick, "__id")
+    chosen = known.where(low).withColumn("place", F.row_number().over(order)).where(F.col("place") <= DOCS_PER_LABEL)
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - CHARS_PER_DOC, F.lit(1))).cast("int") + 1
     rows = (docs.where(F.length(text) > 0).join(F.broadcast(chosen), F.col(doc_id) == F.col("__id"))
             .select("label", "place", F.substring(F.col(text), start, F.lit(CHARS_PER_DOC)).alias("part"))
