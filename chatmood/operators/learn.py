@@ -2,14 +2,15 @@
 
 Lexicon weights: counts of lexicon words as sparse vectors, handed to Spark
 ML's distributed logistic regression; only the words and their coefficients
-reach the driver. New words get valences from the known words around them. The three-class classifier is a decision table over the two
-scorers' label cells, learned with grouped aggregates.
+reach the driver. New words get valences from the known words around them. The
+three-class classifier reads hashed words and character n-grams beside the
+scorers' labels.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,32 +96,56 @@ def holdout_flag(message: str = "message", percent: int = 25, seed: int = 7) ->
     return F.pmod(F.xxhash64(F.lit(seed), F.col(message)), F.lit(100)) < percent
 
 
-CELL = ("valence_sentiment", "polarity_sentiment")
+# Features are hashed, so their number is fixed however many words chat has.
+FEATURES = 1 << 16
+# Characters per n-gram, which ties spellings such as "loool" and "looool".
+GRAM = 3
+# The model replaces the fused label only if it wins by this many standard deviations.
+SURE = 2.0
 
 
-def fit_label_table(train: DataFrame, margin: int = 2, min_share: float = 0.5) -> DataFrame:
-    """A decision table over the two scorers' label cells (nine at most).
+def text_features(scored: DataFrame) -> DataFrame:
+    """Add a sparse ``features`` vector to scored texts: words, character n-grams and both scorers' labels."""
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length("valence_text") - GRAM + 1, F.lit(1))),
+                        lambda at: F.concat(F.lit("g:"), F.substring("valence_text", at, F.lit(GRAM))))
+    words = F.transform(TX.valence_tokens("valence_text"), lambda w: F.concat(F.lit("w:"), w))
+    labels = F.array(F.concat(F.lit("v:"), "valence_sentiment"), F.concat(F.lit("p:"), "polarity_sentiment"),
+                     F.concat(F.lit("f:"), "final_sentiment"))
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_terms", outputCol="features")
+    return hashing.transform(scored.withColumn("_terms", F.concat(words, grams, labels))).drop("_terms")
 
-    In each cell the model predicts the human label most often seen in
-    training when it beats the fused label's hits by ``margin`` texts and
-    holds at least ``min_share`` of the cell; otherwise it keeps the fused
-    label. Training is two grouped aggregates; the table is the model.
+
+def fit_text_classifier(train: DataFrame, reg: float = 0.005) -> LogisticRegressionModel:
+    """Multinomial logistic regression from text features to the three labels, in the order of ``LABELS``."""
+    number = F.array_position(F.array(*map(F.lit, L.LABELS)), F.col("gold")) - 1
+    regression = LogisticRegression(featuresCol="features", labelCol="_y", regParam=reg, family="multinomial",
+                                    standardization=False, maxIter=200)
+    return regression.fit(text_features(train).select("features", number.cast("double").alias("_y")))
+
+
+def predicted_labels(model: LogisticRegressionModel | None, scored: DataFrame) -> DataFrame:
+    """Label scored texts with the model; without one they keep the fused label."""
+    if model is None:
+        return scored.withColumn("predicted_label", F.col("final_sentiment"))
+    names = F.array(*map(F.lit, L.LABELS))
+    predicted = model.transform(text_features(scored)).withColumn("predicted_label", F.get(names, F.col("prediction").cast("int")))
+    return predicted.drop("features", "rawPrediction", "probability", "prediction")
+
+
+def choose_classifier(train: DataFrame) -> LogisticRegressionModel | None:
+    """The text classifier, or none where it isn't surely better than the fused label.
+
+    Both are compared on a quarter of the training texts that a first model
+    didn't see. Only texts that one of them gets right count; their difference
+    must exceed ``SURE`` standard deviations, at every size of the data.
     """
-    votes = train.groupBy(*CELL, "gold").agg(F.count(F.lit(1)).alias("votes"))
-    fused = train.groupBy(*CELL).agg(
-        F.count_if(F.col("final_sentiment") == F.col("gold")).alias("fused_hits"),
-        F.count(F.lit(1)).alias("texts"))
-    best = votes.groupBy(*CELL).agg(F.max(F.struct("votes", "gold")).alias("_b")).join(fused, list(CELL))
-    learned = F.when((F.col("_b.votes") >= F.col("fused_hits") + margin)
-                     & (F.col("_b.votes") >= F.lit(min_share) * F.col("texts")), F.col("_b.gold"))
-    return best.select(*CELL, learned.alias("learned_label"), "texts")
-
-
-def predicted_labels(table: DataFrame, scored: DataFrame) -> DataFrame:
-    """Apply a label table to scored texts; the table has at most nine rows,
-    so it is broadcast."""
-    return (scored.join(F.broadcast(table.select(*CELL, "learned_label")), list(CELL), "left")
-            .withColumn("predicted_label", F.coalesce("learned_label", "final_sentiment")))
+    test = holdout_flag(seed=11)
+    if len(train.where(~test).select("gold").distinct().take(len(L.LABELS))) < len(L.LABELS):
+        return None
+    tried = predicted_labels(fit_text_classifier(train.where(~test)), train.where(test))
+    model, fused = (F.col(c) == F.col("gold") for c in ("predicted_label", "final_sentiment"))
+    won, lost = tried.agg(F.count_if(model & ~fused), F.count_if(fused & ~model)).first()
+    return fit_text_classifier(train) if won - lost > SURE * (won + lost) ** 0.5 else None
 
 
 def accuracy_report(predicted: DataFrame) -> DataFrame:

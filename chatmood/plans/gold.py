@@ -108,14 +108,17 @@ def train_sentiment_classifier(spark: SparkSession, folder: str,
                                out: str | None = None) -> DataFrame:
     """Train a three-class classifier on consensus labels, report its
     held-out accuracy next to the fused lexicon label's (``out``/holdout_report),
-    save the model (``out``/model) and label every distinct stored text with it."""
-    scored = labeled_consensus(spark, folder).withColumn("_held", LR.holdout_flag())
+    save the model (``out``/model, missing where the fused label is as good)
+    and label every distinct stored text."""
     base = out or fresh_path(spark, "classifier")
-    LR.fit_label_table(scored.filter(~F.col("_held"))).write.mode("overwrite").parquet(base + "/model")
-    model = spark.read.parquet(base + "/model")
+    labeled_consensus(spark, folder).withColumn("_held", LR.holdout_flag()).write.mode("overwrite").parquet(base + "/consensus")
+    scored = spark.read.parquet(base + "/consensus")
+    model = LR.choose_classifier(scored.filter(~F.col("_held")))
+    if model is not None:
+        model.write().overwrite().save(base + "/model")
     held = LR.predicted_labels(model, scored.filter(F.col("_held")))
     LR.accuracy_report(held).write.mode("overwrite").parquet(base + "/holdout_report")
-    texts = label_texts(E.distinct_texts(I.valid(spark, folder)), I.lexicon(spark, folder),
+    texts = label_texts(E.distinct_texts(I.valid_deliveries(spark, folder)), I.lexicon(spark, folder),
                         ["message"])
     return LR.predicted_labels(model, texts).select("message", "predicted_label")
 

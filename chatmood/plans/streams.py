@@ -26,6 +26,7 @@ from chatmood.plans.enrichment import BLANK_CLASS_SQL, DECODED_RECORDS_SQL, VALI
 from chatmood.session import apply_defaults, fresh_path
 from chatmood.sources.tables import table_path
 from chatmood.streaming import jobs as J
+from chatmood.streaming.silence import close_streams, read_ends, silent_polls
 
 
 def _fresh(spark: SparkSession, name: str) -> str:
@@ -191,6 +192,23 @@ def stream_dedup_within(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(kept.schema).parquet(out)
 
 
+def stream_silent_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Polls of live, watched videos whose chat had not reached the topic for a minute.
+
+    The streams are drained, then closed, so that their last polls are judged, too.
+    A watermark takes effect one batch after the rows that raise it, so they are closed twice.
+    """
+    out = _fresh(spark, "silent")
+    for closing in (False, True, True):
+        silent = silent_polls(J.read_poll_stream(spark, table_path(folder, "video_polls")),
+                              J.read_chat_stream(spark, table_path(folder, "chat_wire")), read_ends(spark, out + "-ends"))
+        if closing:
+            close_streams(spark, out + "-ends")
+        J.start_query(silent.writeStream.format("parquet").option("path", out), out + "-checkpoint", None).awaitTermination()
+    # Replayed polls are reported again.
+    return spark.read.schema(silent.schema).parquet(out).distinct()
+
+
 def ingest_chat_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Validated, localized chat records from landed pages within the
     capture limits. Rejects go to a quarantine table, valid records are

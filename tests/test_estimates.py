@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from chatmood.operators import learn as LR
 from chatmood.plans import activity, dashboard, gold
 from chatmood.plans import inputs as I
 from conftest import folder, rows
@@ -121,6 +123,15 @@ def test_classifier_beats_lexicon_on_held_out_texts(spark, w):
     assert report.model_accuracy >= report.final_accuracy
 
 
+def test_classifier_learns_words_where_labels_suffice(spark):
+    scored = gold.labeled_consensus(spark, folder("sf0.1")).withColumn("held", LR.holdout_flag()).checkpoint()
+    model = LR.choose_classifier(scored.where("NOT held"))
+    report = LR.accuracy_report(LR.predicted_labels(model, scored.where("held"))).first()
+    assert model is not None and report.model_accuracy > report.final_accuracy + 0.05
+    # Labels that follow the fused one exactly leave nothing to learn.
+    assert LR.choose_classifier(scored.withColumn("gold", F.col("final_sentiment"))) is None
+
+
 def test_rescore_with_same_lexicon_changes_nothing(spark, w):
     got = rows(dashboard.rescore_store_merge(spark, folder(SF)))
     assert not any(r["changed"] for r in got)

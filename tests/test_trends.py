@@ -12,8 +12,9 @@ import numpy as np
 import pytest
 
 from chatmood.operators import segments as S
+from chatmood.operators import topics as T
 from chatmood.operators import versions as V
-from chatmood.plans import enrichment, trends
+from chatmood.plans import enrichment, streams, trends
 from chatmood.sources.tables import read_table
 from conftest import assert_rows, folder, rows
 from model_world import naive, read
@@ -235,3 +236,45 @@ def test_late_polls_correct_versions(spark, tmp_path):
     kept = V.current_versions(spark.read.schema(V.VERSION_SCHEMA).parquet(path + "/versions"))
     whole = V.video_versions(V.named_polls(polls))
     assert sorted(map(str, kept.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
+
+
+def test_silent_captures(spark, world):
+    heard = defaultdict(list)
+    for r in world.valid:
+        heard[r["video_id"]].append(r["broker_ts"])
+    heard.pop(None, None)
+    expected = []
+    for poll, count in zip(world.polls, world.viewer_counts()):
+        state = ((world.first(poll["items"]) or {}).get("snippet") or {}).get("liveBroadcastContent")
+        at = poll["polled_at"]
+        if state == "live" and count["viewers"] > 0 and not any(
+                at - dt.timedelta(seconds=60) <= t <= at for t in heard[poll["video_id"]]):
+            expected.append({"poll_id": poll["poll_id"], "video_id": poll["video_id"], "polled_at": at, "viewers": count["viewers"]})
+    assert expected
+    assert_rows(rows(streams.stream_silent_captures(spark, world.folder)), expected, ("poll_id",))
+
+
+def test_topics(spark, world):
+    got = rows(trends.chat_topics(spark, world.folder))
+    shares = defaultdict(float)
+    for r in got:
+        shares[r["video_id"], r["day"]] += r["share"]
+        assert r["messages"] > 0 and -1 <= r["mood"] <= 1 and r["words"]
+    assert got and all(abs(x - 1) < 1e-9 for x in shares.values())
+    assert {v for v, _ in shares} <= {r["video_id"] for r in world.stored}
+    assert len({tuple(r["words"]) for r in got}) == len({r["topic"] for r in got})
+
+
+def test_planted_topics_are_found(spark):
+    # Made-up chat about two things that share no words.
+    chance = np.random.default_rng(2)
+    themes = [[f"{name}{k}" for k in range(12)] for name in ("boss", "song")]
+    start = dt.datetime(2026, 3, 2)
+    chat = [("v", start + dt.timedelta(minutes=20 * (k // 20)), [str(w) for w in chance.choice(themes[k // 20 % 2], 4)])
+            for k in range(1200)]
+    messages = spark.createDataFrame(chat, "video_id string, event_time timestamp, content_tokens array<string>")
+    counter, model = T.learn_topics(messages, topics=2)
+    found = {tuple(sorted({w[:4] for w in r["words"]})) for r in T.topic_words(counter, model).collect()}
+    assert found == {("boss",), ("song",)}
+    sorted_out = T.with_topic(messages, counter, model).select("topic", "content_tokens").collect()
+    assert len({(r["topic"], r["content_tokens"][0][:4]) for r in sorted_out}) == 2
