@@ -7,8 +7,9 @@ quality weight, the source is read in key order, and a running sum of sizes
 stops at the target. The document at the stop gives only its first words, so
 every target is met to the word.
 
-Keys are cut into slices of equal expected size and summed per slice first,
-so a source that holds most of the documents is never sorted in one task.
+Keys are cut into slices by their logarithm and summed per slice first, so a
+source that holds most of the documents is never sorted in one task. Whatever the
+quality weights are, no slice is expected to get over half a percent of a source.
 Keys depend on ``seed`` and the document id alone: reruns agree.
 
 A null text has no words and is never taken. Documents without a source form
@@ -30,7 +31,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET = 1.5
 # A document is taken at most this often.
 MAX_EPOCHS = 2
-SLICES = 1024
+SLICES_PER_DOUBLING = 64
 LEAST_QUALITY = 0.05
 
 
@@ -85,7 +86,7 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     draw = (F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit(seed)), 11) + F.lit(1.0)) / F.lit(2.0 ** 53 + 2)
     measured = (docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                             word_count(F.col(text)).alias("size"), (-F.log(draw) / weight).alias("key"))
-                .withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES)).checkpoint())
+                .withColumn("slice", F.floor(F.log2("key") * SLICES_PER_DOUBLING)).checkpoint())
 
     slices = measured.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

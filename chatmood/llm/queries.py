@@ -85,8 +85,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     prints = syncmers.edited_fingerprints(read(spark, folder, "documents"))
     return prints.select("doc_id", "n_chars", sha256(F.col("edited_text")).alias("edited_sha256"),
-                         syncmers.hex_fingerprint("anchors").alias("fingerprint"),
-                         syncmers.hex_fingerprint("edited_anchors").alias("edited_fingerprint"),
+                         syncmers.printed("anchors").alias("fingerprint"),
+                         syncmers.printed("edited_anchors").alias("edited_fingerprint"),
                          "near_edited", "near_next")
 
 

@@ -52,19 +52,39 @@ def with_anchors(docs: DataFrame, text: str, out: str) -> DataFrame:
     return pairs.withColumn(out, F.when(F.size("_w") >= K, chosen).otherwise(whole)).drop("_w", "_s")
 
 
-def likeness(a: str, b: str) -> Column:
-    """Share of different anchors that two texts have in common, 0 to 1, from all their anchor hashes.
+def with_likeness(docs: DataFrame, a: str, b: str, out: str) -> DataFrame:
+    """Add how much of two texts is alike, 0 to 1, from where their anchors stand.
 
-    It is relative to the mean number of different anchors. Two texts without anchors are alike.
+    An anchor of both texts counts when the one before or after it that both have
+    lies at the same distance in either text, so words that meet by chance
+    don't count, while a passage does wherever it stands. The number is
+    relative to the mean number of different anchors. Texts without anchors are alike.
     """
-    both, total = F.size(F.array_intersect(a, b)), F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))
-    return F.when(total == 0, 1.0).otherwise(2.0 * both / total)
-
-
-def hex_fingerprint(anchors: str) -> Column:
-    """A fingerprint as text: per anchor 16 hexadecimal digits of its hash and 8 of its place."""
-    return F.lower(F.array_join(F.transform(anchors, lambda a: F.concat(
-        F.lpad(F.hex(a["hash"]), 16, "0"), F.lpad(F.hex(a["place"]), 8, "0"))), ""))
+    def firsts(anchors: str, name: str) -> dict[str, Column]:
+        before = F.concat(F.array(F.lit(None)), F.slice(anchors, 1, F.greatest(F.size(anchors) - 1, F.lit(0))))
+        new = F.zip_with(anchors, before, lambda x, y: F.when(y.isNull() | (x["hash"] != y["hash"]), x))
+        return {name: F.filter(new, lambda x: x.isNotNull())}
+    places = (docs.withColumns({"_a": F.array_sort(a), "_b": F.array_sort(b)})
+              .withColumns({**firsts("_a", "_fa"), **firsts("_b", "_fb")}))
+
+    def sided(anchors: str, side: int) -> Column:
+        return F.transform(anchors, lambda x: F.struct(x["hash"], F.lit(side).alias("side"), x["place"]))
+    shared = F.zip_with("_m", shifted(F.col("_m"), 1), lambda x, y: F.when(
+        x["hash"] == y["hash"], F.struct(x["place"].alias("place"), (y["place"] - x["place"]).alias("shift"))))
+    in_line = F.filter("_p", lambda p, i: (F.size("_p") == 1) | (F.get("_p", i - 1)["shift"] == p["shift"])
+                       | (F.get("_p", i + 1)["shift"] == p["shift"]))
+    total = F.size("_fa") + F.size("_fb")
+    return (places.withColumn("_m", F.array_sort(F.concat(sided("_fa", 0), sided("_fb", 1))))
+            .withColumn("_p", F.array_sort(F.filter(shared, lambda p: p.isNotNull())))
+            .withColumn(out, F.when(total == 0, 1.0).otherwise(2.0 * F.size(in_line) / total))
+            .drop("_a", "_b", "_fa", "_fb", "_m", "_p"))
+
+
+def printed(anchors: str) -> Column:
+    """A fingerprint as text: per anchor 48 bits of its hash in base 64 and the words since the anchor before it."""
+    return F.array_join(F.transform(anchors, lambda a, i: F.concat(
+        F.base64(F.unhex(F.substring(F.lpad(F.hex(a["hash"]), 16, "0"), 5, 12))),
+        F.lower(F.hex(a["place"] - F.coalesce(F.get(anchors, i - 1)["place"], F.lit(0)))))), ".")
 
 
 def id_ranges(docs: DataFrame, doc_id: str) -> list[int]:
@@ -121,10 +141,10 @@ def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     placed, order = in_id_order(rows, "doc_id")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = (with_anchors(placed.withColumn("next_text", F.lead("text").over(order)), "text", "anchors")
-              .withColumn("next_hashes", F.lead("anchors.hash").over(order)).where("NOT _guest")
+              .withColumn("next_anchors", F.lead("anchors").over(order)).where("NOT _guest")
               .withColumn("edited_text", F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                                                   F.substring("next_text", F.lit(1), half))))
-    return with_anchors(edited, "edited_text", "edited_anchors").select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), "edited_text", "anchors", "edited_anchors",
-        likeness("anchors.hash", "edited_anchors.hash").alias("near_edited"),
-        likeness("anchors.hash", "next_hashes").alias("near_next"))
+    rows = with_anchors(edited, "edited_text", "edited_anchors")
+    rows = with_likeness(with_likeness(rows, "anchors", "edited_anchors", "near_edited"), "anchors", "next_anchors", "near_next")
+    return rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), "edited_text", "anchors", "edited_anchors",
+                       "near_edited", "near_next")

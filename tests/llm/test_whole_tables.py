@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 import xxhash
-from chatmood.llm import queries
+from chatmood.llm import queries, syncmers
 from conftest import FOLDERS, folder
 
 
@@ -199,6 +199,43 @@ def test_document_fingerprints(spark, tables):
     assert sum(got[d]["near_edited"] >= got[d]["near_next"] for d in long) > 0.95 * len(long)
 
 
+def anchors_of(text: str) -> list[tuple[int, int]]:
+    """Closed syncmers of six words by their smallest pair of words, as (hash, place)."""
+    def mixed(*values: int) -> int:
+        seed = 42
+        for v in values:
+            seed = xxhash.xxh64_intdigest((v % 2 ** 64).to_bytes(8, "little"), seed)
+        return seed - 2 ** 64 if seed >= 2 ** 63 else seed
+    words = [xxhash.xxh64_intdigest(w, 42) for w in re.findall(r"[^\x20\x09-\x0D]+", text)]
+    pairs = [mixed(a, b) for a, b in zip(words, words[1:])]
+    found = []
+    for at in range(len(words) - 5):
+        inner = pairs[at:at + 5]
+        if min(inner) in (inner[0], inner[4]):
+            found.append((mixed(inner[0], inner[2], inner[4], inner[4]), at))
+    return found
+
+
+def likeness(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> float:
+    first_a, first_b = ({h: p for h, p in reversed(x)} for x in (a, b))
+    shifts = [first_b[h] - p for h, p in sorted(first_a.items(), key=lambda x: x[1]) if h in first_b]
+    in_line = sum(len(shifts) == 1 or s in shifts[max(0, i - 1):i] + shifts[i + 1:i + 2] for i, s in enumerate(shifts))
+    return 2 * in_line / (len(first_a) + len(first_b)) if first_a or first_b else 1.0
+
+
+def test_anchors_and_their_likeness(spark, tables):
+    path, docs = tables
+    rows = {r["doc_id"]: r for r in syncmers.edited_fingerprints(queries.read(spark, path, "documents")).collect()}
+    places = {d: [(a["hash"], a["place"]) for a in r["anchors"]] for d, r in rows.items()}
+    ids = sorted(rows)
+    for d, following in zip(ids, [*ids[1:], ids[0]]):
+        if len((docs[d]["text"] or "").split()) >= 6:
+            assert places[d] == anchors_of(docs[d]["text"])
+        edited = [(a["hash"], a["place"]) for a in rows[d]["edited_anchors"]]
+        assert rows[d]["near_edited"] == pytest.approx(likeness(places[d], edited))
+        assert rows[d]["near_next"] == pytest.approx(likeness(places[d], places[following]))
+
+
 def test_languages_and_quality_of_held_out_documents(spark, tables):
     path, docs = tables
     languages = by_id(queries.document_languages(spark, path))
