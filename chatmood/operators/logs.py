@@ -6,8 +6,8 @@ video announced earlier in a producer log, the batch a table row belongs
 to) comes from per-file aggregates or from values carried forward in
 blocks of lines, so no file is ordered whole in one task.
 
-Send payloads are Python dict literals, not JSON. They are read by a small
-literal parser, never evaluated.
+Send payloads are Python dict literals, not JSON. Those without escapes read as
+JSON with either quote; a small literal parser reads the rest. None is evaluated.
 """
 
 from __future__ import annotations
@@ -126,11 +126,25 @@ def parse_dict_literal(text: str | None) -> dict | None:
 PAYLOAD_TYPE = StructType([StructField(k, StringType()) for k in CHAT_KEYS])
 
 
-@F.pandas_udf(PAYLOAD_TYPE)
-def read_payload(payloads: pd.Series) -> pd.DataFrame:
-    """author, message and published_at of send payloads; empty strings
+# A dict of string literals without a backslash, as most payloads are.
+_PLAIN_STRING = r"""(?:'[^'\\\n]*+'|"[^"\\\n]*+")"""
+_PLAIN_PAIR = f"{_PLAIN_STRING}: {_PLAIN_STRING}"
+PLAIN_PAYLOAD = rf"\A\{{{_PLAIN_PAIR}(?:, {_PLAIN_PAIR})*+\}}\z"
+
+
+def read_payload(payload: Column) -> Column:
+    """author, message and published_at of a send payload; empty strings
     when a key is absent, all three empty when the payload is not a dict
     literal of strings."""
+    plain = F.coalesce(payload.rlike(PLAIN_PAYLOAD), F.lit(False))
+    record = F.from_json(payload, PAYLOAD_TYPE, {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"})
+    # Only payloads with escapes or other oddities travel to Python.
+    odd = parse_payload(F.when(~plain, payload))
+    return F.struct(*[F.when(plain, F.coalesce(record[k], F.lit(""))).otherwise(odd[k]).alias(k) for k in CHAT_KEYS])
+
+
+@F.pandas_udf(PAYLOAD_TYPE)
+def parse_payload(payloads: pd.Series) -> pd.DataFrame:
     rows = []
     for p in payloads:
         d = parse_dict_literal(p)

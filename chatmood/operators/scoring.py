@@ -167,15 +167,15 @@ def score_texts(df: DataFrame, lexicon: DataFrame, keys: list[str],
     ``keys`` must identify rows uniquely; the aggregation back to one row
     per text groups by every input column, which keeps the input's hash
     partitioning on ``keys`` and so adds no shuffle when the input was
-    just deduplicated on them. Beyond the broadcast limit the lexicon join
+    just deduplicated on them. Cleaned texts don't travel with the tokens; they
+    are made again afterwards. Beyond the broadcast limit the lexicon join
     shuffles tokens; AQE's skew-join split then spreads hot tokens.
     """
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise ValueError(f"key columns not in the input: {missing}")
-    base = with_clean_text(df, message, rules)
-    carried = base.columns
-    words = base.select(*carried, TX.valence_tokens("valence_text").alias("_vt"),
+    carried = df.columns
+    words = with_clean_text(df, message, rules).select(*carried, TX.valence_tokens("valence_text").alias("_vt"),
                         F.filter("content_tokens", lambda t: t != "").alias("_pw"))
     events = {"valence": _valence_events(F.col("_vt"), rules), "polarity": _polarity_events(F.col("_pw"), rules)}
     exploded = words.select(*carried, F.explode_outer(F.concat(*[events[s] for s in scorers])).alias("_e"))
@@ -201,7 +201,7 @@ def score_texts(df: DataFrame, lexicon: DataFrame, keys: list[str],
     s = F.coalesce(F.col("_vsum"), _dec("0")).cast("double")
     vscore = F.round(s / F.sqrt(s * s + F.lit(VALENCE_ALPHA)), 4)
     pmean = F.when(F.col("_pn") > 0, F.col("_psum") / F.col("_pn"))
-    return (agg
+    return (with_clean_text(agg, message, rules)
             .withColumn("valence_score", vscore)
             .withColumn("valence_sentiment", L.valence_label("valence_score", rules.valence_threshold))
             .withColumn("polarity_score", F.coalesce(pmean.cast("double"), F.lit(0.0)))
