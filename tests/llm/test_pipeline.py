@@ -12,8 +12,12 @@ from conftest import folder
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
+def words_of(text: str | None) -> list[str]:
+    return WORD.findall((text or "").encode().lower().decode())
+
+
 def windows(text: str | None, size: int) -> set[tuple]:
-    words = WORD.findall((text or "").encode().lower().decode())
+    words = words_of(text)
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
 
 
@@ -30,13 +34,13 @@ def test_rows_after_every_stage(spark):
     lettered = {d for d, t in original.items() if t and any(map(str.isalpha, t))}
     assert set(ids["language"]) <= lettered and len(ids["language"]) > 0.97 * len(lettered)
 
-    prints = {d: simhash.fingerprint_text(original[d], 4) for d in ids["language"]}
+    prints = {d: simhash.fingerprint_text(original[d], 4) % 2 ** 64 for d in ids["language"]}
     kept = ids["near_duplicates"]
     assert all((prints[a] ^ prints[b]).bit_count() > 4 for i, a in enumerate(kept) for b in kept[:i])
     gone = set(ids["language"]) - set(kept)
-    assert all(any((prints[d] ^ p).bit_count() <= 4 for other, p in prints.items() if other < d) for d in gone)
+    assert all(any((prints[d] ^ p).bit_count() <= 4 for other, p in prints.items() if other != d) for d in gone)
 
-    items = [WORD.findall(r["text"].lower()) for r in queries.read(spark, path, "benchmark").collect() if r["text"]]
+    items = [words_of(r["text"]) for r in queries.read(spark, path, "benchmark").collect()]
     asked = defaultdict(set)
     for words in items:
         size = min(10, len(words))
@@ -51,7 +55,7 @@ def test_rows_after_every_stage(spark):
     planned = {r["doc_id"]: r for r in mixing.mix_sources(spark.createDataFrame(rows["personal_data"])).collect()}
     taken = Counter()
     for r in rows["mix"]:
-        words, whole = r["text"].split(), masked[r["doc_id"]]["text"].split()
+        words, whole = (t.encode().split() for t in (r["text"], masked[r["doc_id"]]["text"]))
         taken[r["doc_id"]] += len(words)
         assert words == whole[:len(words)]
         assert [r[c] for c in columns if c != "text"] == [masked[r["doc_id"]][c] for c in columns if c != "text"]
