@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from chatmood.plans import activity, dashboard, enrichment, gold, logs, metadata
+from chatmood.streaming import jobs, silence
 from conftest import folder
 
 SF = "sf0.01"
@@ -68,3 +71,12 @@ def test_repeated_deliveries_are_dropped_by_the_first_arrival(spark):
     """Raw records are not shuffled: each exchange below the scoring moves decoded rows."""
     plan = plan_of(dashboard.stored_count(spark, folder(SF)))
     assert "hashpartitioning(partition#" not in plan
+
+
+def test_polls_meet_only_chat_of_their_time(spark, tmp_path, capsys):
+    """A busy video's polls are not compared with all of its chat."""
+    silence.silent_polls(jobs.read_poll_stream(spark, folder(SF) + "/video_polls.parquet"),
+                         jobs.read_chat_stream(spark, folder(SF) + "/chat_wire.parquet"),
+                         silence.read_ends(spark, str(tmp_path / "ends"))).explain()
+    join = next(line for line in capsys.readouterr().out.splitlines() if "StreamingSymmetricHashJoin" in line)
+    assert re.search(r"\[video_id#\w+, slot#\w+\], \[chat_video#\w+, chat_slot#\w+\]", join)
