@@ -18,7 +18,7 @@ from chatmood.functions import labels as L
 from chatmood.operators import enrich as E
 from chatmood.operators.dedup import ARRIVAL_ORDER, first_arrival
 from chatmood.operators.scoring import label_texts
-from chatmood.session import checkpoint_root
+from chatmood.session import written
 
 ADDED, REPLACED, SUPERSEDED = "added", "replaced", "superseded"
 ENTRY_SCHEMA = (
@@ -26,7 +26,7 @@ ENTRY_SCHEMA = (
     "published_at STRING, event_time TIMESTAMP, valence_text STRING, polarity_text STRING, tokens ARRAY<STRING>, "
     "content_tokens ARRAY<STRING>, content_text STRING, valence_score DOUBLE, valence_sentiment STRING, "
     "polarity_score DOUBLE, polarity_sentiment STRING, sentiment_match STRING, final_sentiment STRING, "
-    "status STRING, load STRING")
+    "status STRING, scored BOOLEAN, load STRING")
 # What follows from a row's text alone.
 DERIVED = E.ENRICHED_COLUMNS[E.ENRICHED_COLUMNS.index("valence_text"):]
 RECORD = ["partition", "offset"]
@@ -62,13 +62,17 @@ def arrivals_of(valid: DataFrame) -> DataFrame:
     return first_arrival(valid, ["video_id", "message"], ["author", "published_at", "event_time"], count_as="copies")
 
 
-def with_labels(changed: DataFrame, rows: DataFrame, lexicon: DataFrame, lex: DataFrame | None = None) -> DataFrame:
-    """Add the derived columns: those of stored rows with the same text; only texts that the store lacks are scored."""
-    texts = changed.select("message").distinct()
-    held = (rows.join(texts, "message", "left_semi").groupBy("message")
-            .agg(F.first(F.struct(*DERIVED)).alias("derived")).select("message", "derived.*"))
-    fresh = label_texts(texts.join(rows, "message", "left_anti"), lexicon, ["message"], lex=lex)
-    return changed.join(held.unionByName(fresh.select(*held.columns)), "message")
+def with_labels(changed: DataFrame, entries: DataFrame, lexicon: DataFrame, lex: DataFrame | None = None) -> DataFrame:
+    """Add the derived columns: stored ones for texts that the store has; only texts that it lacks are scored.
+
+    One row of each newly scored text is marked ``scored``; later loads read the text's columns there.
+    """
+    held = entries.where("scored").select("message", *DERIVED)
+    texts = changed.groupBy("message").agg(F.min(F.struct(*RECORD)).alias("bearer"))
+    fresh = label_texts(texts.join(held, "message", "left_anti"), lexicon, ["message"], lex=lex)
+    derived = fresh.select(*held.columns, "bearer").unionByName(held, allowMissingColumns=True)
+    scored = F.coalesce(F.struct(*RECORD) == F.col("bearer"), F.lit(False))
+    return changed.join(derived, "message").withColumn("scored", scored).drop("bearer")
 
 
 def refresh_store(path: str, arrivals: DataFrame, lexicon: DataFrame, load: str, lex: DataFrame | None = None) -> None:
@@ -77,16 +81,16 @@ def refresh_store(path: str, arrivals: DataFrame, lexicon: DataFrame, load: str,
     Several loads in a row can share the join side ``lex`` of the lexicon.
     """
     spark = arrivals.sparkSession
-    checkpoint_root(spark)
-    rows = current_rows(read_entries(spark, path))
+    stored = read_entries(spark, path)
+    rows = current_rows(stored)
     arrival = F.struct(*ARRIVAL_ORDER)
     held = rows.select(F.col("video_id").alias("held_video"), F.col("message").alias("held_message"), arrival.alias("held"))
     same = F.col("video_id").eqNullSafe(F.col("held_video")) & (F.col("message") == F.col("held_message"))
-    changed = (arrivals.join(held, same, "left").where(F.col("held").isNull() | (arrival < F.col("held")))
-               .withColumn("status", F.when(F.col("held").isNull(), ADDED).otherwise(REPLACED))
-               .drop("held_video", "held_message", "copies").checkpoint())
+    changed = written(arrivals.join(held, same, "left").where(F.col("held").isNull() | (arrival < F.col("held")))
+                      .withColumn("status", F.when(F.col("held").isNull(), ADDED).otherwise(REPLACED))
+                      .drop("held_video", "held_message", "copies"), "changed")
     markers = changed.where("held IS NOT NULL").select("held.partition", "held.offset", F.lit(SUPERSEDED).alias("status"))
-    entries = with_labels(changed, rows, lexicon, lex).drop("held").unionByName(markers, allowMissingColumns=True)
+    entries = with_labels(changed, stored, lexicon, lex).drop("held").unionByName(markers, allowMissingColumns=True)
     append_entries(entries.withColumn("load", F.lit(load)), path)
 
 

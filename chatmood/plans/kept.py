@@ -16,7 +16,7 @@ from chatmood.operators import decode as D
 from chatmood.operators import kept as K
 from chatmood.operators.scoring import scoring_lexicon
 from chatmood.plans import inputs as I
-from chatmood.session import checkpoint_root, fresh_path
+from chatmood.session import checkpoint_root, fresh_path, written
 from chatmood.sources.tables import CHAT_WIRE_SCHEMA
 
 SOURCE_SCHEMA = "path STRING, size BIGINT, modified TIMESTAMP"
@@ -36,7 +36,7 @@ def backfill_result_store(spark: SparkSession, folder: str) -> DataFrame:
     for day in days:
         of_day = wire.where((F.col("broker_ts") >= F.lit(str(day)).cast("timestamp"))
                             & (F.col("broker_ts") < F.date_add(F.lit(str(day)).cast("date"), 1).cast("timestamp")))
-        arrivals = K.arrivals_of(D.valid_records(D.decode_chat_wire(of_day))).checkpoint()
+        arrivals = written(K.arrivals_of(D.valid_records(D.decode_chat_wire(of_day))), "arrivals")
         K.refresh_store(store, arrivals, lexicon, str(day), lex)
         records.append((day, arrivals.agg(F.sum("copies")).first()[0] or 0))
     # One row per day, so the running totals need no partitions.
