@@ -53,24 +53,21 @@ def best_path(costs: list[float], gaps: list[int], enter: float, entry: int) ->
     return [calm, busy], came
 
 
-def gap_costs(block: list[dict], mean: float) -> tuple[list[float], list[int]]:
-    """Steps of a block: the gap before each instant, and the gaps of zero between records at that instant."""
-    costs, gaps = [], []
-    for row in block:
-        if row["gap"] is not None:
-            costs.append(row["gap"] / mean - BURST_GAIN)
-            gaps.append(1)
-        if row["n"] > 1:
-            costs.append(-BURST_GAIN * (row["n"] - 1))
-            gaps.append(row["n"] - 1)
-    return costs, gaps
+def gap_costs(gap: np.ndarray, n: np.ndarray, mean: float) -> tuple[list[float], list[int]]:
+    """Steps of a block: the gap before each instant, and the gaps of zero between records at that instant.
+
+    The first instant of a video has no gap before it, which is given as -1.
+    """
+    steps = np.column_stack((gap >= 0, n > 1))
+    costs = np.column_stack((gap / mean - BURST_GAIN, -BURST_GAIN * (n - 1)))
+    return costs[steps].tolist(), np.column_stack((np.ones_like(n), n - 1))[steps].tolist()
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
-def block_totals(blocks: pd.Series, mean: pd.Series, enter: pd.Series) -> pd.Series:
+def block_totals(gap: pd.Series, n: pd.Series, mean: pd.Series, enter: pd.Series) -> pd.Series:
     """Cost and busy gaps of each block for every state before (outer) and after it (inner)."""
-    return pd.Series([[float(x) for entry in (CALM, BUSY) for total in best_path(*gap_costs(b, m), e, entry)[0] for x in total]
-                      for b, m, e in zip(blocks, mean, enter)], dtype=object)
+    return pd.Series([[float(x) for entry in (CALM, BUSY) for total in best_path(*gap_costs(g, k, m), e, entry)[0] for x in total]
+                      for g, k, m, e in zip(gap, n, mean, enter)], dtype=object)
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
@@ -94,25 +91,25 @@ def block_states(blocks: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(ArrayType(StructType().add("from", "long").add("to", "long").add("goes_on", "boolean")))
-def block_bursts(blocks: pd.Series, mean: pd.Series, enter: pd.Series, entry: pd.Series, leave: pd.Series) -> pd.Series:
+def block_bursts(at: pd.Series, gap: pd.Series, n: pd.Series, mean: pd.Series, enter: pd.Series, entry: pd.Series,
+                 leave: pd.Series) -> pd.Series:
     """Runs of busy gaps in each block; ``goes_on`` marks one that began in the block before."""
-    def runs(block: list[dict], mean: float, enter: float, entry: int, leave: int) -> list[dict]:
-        _, came = best_path(*gap_costs(block, mean), enter, entry)
+    def runs(at: np.ndarray, gap: np.ndarray, n: np.ndarray, mean: float, enter: float, entry: int, leave: int) -> list[dict]:
+        _, came = best_path(*gap_costs(gap, n, mean), enter, entry)
         states = [leave]
         for back in reversed(came):
             states.append(back[states[-1]])
         states, found, step, before = states[::-1], [], 0, entry
-        for row in block:
-            begins = [row["at"] - row["gap"]] if row["gap"] is not None else []
-            for begin in [*begins, *([row["at"]] if row["n"] > 1 else [])]:
+        for end, x, records in zip(at.tolist(), gap.tolist(), n.tolist()):
+            for begin in [*([end - x] if x >= 0 else []), *([end] if records > 1 else [])]:
                 step += 1
                 if states[step] == BUSY:
                     if before == CALM or not found:
-                        found.append({"from": begin, "to": row["at"], "goes_on": before == BUSY})
-                    found[-1]["to"] = row["at"]
+                        found.append({"from": begin, "to": end, "goes_on": before == BUSY})
+                    found[-1]["to"] = end
                 before = states[step]
         return found
-    return pd.Series([runs(*r) for r in zip(blocks, mean, enter, entry, leave)], dtype=object)
+    return pd.Series([runs(*r) for r in zip(at, gap, n, mean, enter, entry, leave)], dtype=object)
 
 
 def chat_bursts(records: DataFrame, gaps_per_block: int = GAPS_PER_BLOCK) -> DataFrame:
@@ -128,16 +125,16 @@ def chat_bursts(records: DataFrame, gaps_per_block: int = GAPS_PER_BLOCK) -> Dat
             .where("gaps > 0 AND span > 0")
             .select("video_id", (F.col("span") / F.col("gaps")).alias("mean"), F.log("gaps").alias("enter")))
     ordered = ordered_lag(instants, ["video_id"], "event_time", hour_of("event_time"))
-    row = F.struct(us.alias("at"), (us - F.unix_micros("_prev")).alias("gap"), "n")
+    row = F.struct(us.alias("at"), F.coalesce(us - F.unix_micros("_prev"), F.lit(-1)).alias("gap"), "n")
     blocks = (ordered.groupBy("video_id", F.floor((F.col("_pos") - 1) / gaps_per_block).alias("block"))
               .agg(F.array_sort(F.collect_list(row)).alias("rows")).join(pace, "video_id"))
-    totals = F.struct("block", block_totals("rows", "mean", "enter").alias("totals"))
+    totals = F.struct("block", block_totals("rows.gap", "rows.n", "mean", "enter").alias("totals"))
     chained = (blocks.select("video_id", totals.alias("b")).groupBy("video_id").agg(F.array_sort(F.collect_list("b")).alias("b"))
                .select("video_id", block_states("b.totals").alias("states"))
                .select("video_id", F.posexplode(F.slice("states", 1, F.size("states") - 1)).alias("block", "entry"),
                        F.get("states", F.col("block") + 1).alias("leave")))
     runs = (blocks.join(chained.withColumn("block", F.col("block").cast("long")), ["video_id", "block"])
-            .select("video_id", F.explode(block_bursts("rows", "mean", "enter", "entry", "leave")).alias("r")))
+            .select("video_id", F.explode(block_bursts("rows.at", "rows.gap", "rows.n", "mean", "enter", "entry", "leave")).alias("r")))
     begun = F.sum(F.when(F.col("r.goes_on"), 0).otherwise(1)).over(Window.partitionBy("video_id").orderBy("r.from", "r.to"))
     return (runs.withColumn("burst", begun).groupBy("video_id", "burst")
             .agg(F.timestamp_micros(F.min("r.from")).alias("burst_start"), F.timestamp_micros(F.max("r.to")).alias("burst_end"))

@@ -278,3 +278,10 @@ def test_planted_topics_are_found(spark):
     assert found == {("boss",), ("song",)}
     sorted_out = T.with_topic(messages, counter, model).select("topic", "content_tokens").collect()
     assert len({(r["topic"], r["content_tokens"][0][:4]) for r in sorted_out}) == 2
+
+
+def test_steps_of_a_block_come_from_plain_numbers():
+    """Blocks reach Python as arrays of numbers, not as one object per instant."""
+    costs, gaps = S.gap_costs(np.array([-1, 2, 4]), np.array([2, 1, 3]), 2.0)
+    assert gaps == [1, 1, 1, 2]
+    assert costs == pytest.approx([-S.BURST_GAIN, 1 - S.BURST_GAIN, 2 - S.BURST_GAIN, -2 * S.BURST_GAIN])
