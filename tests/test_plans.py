@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from chatmood.plans import activity, dashboard, enrichment, gold, logs, metadata
+from chatmood.plans import activity, dashboard, enrichment, gold, inputs, logs, metadata
 from chatmood.streaming import jobs, silence
 from conftest import folder
 
@@ -67,6 +67,17 @@ def test_each_scorer_runs_alone(spark):
     assert "valence#" not in plan_of(enrichment.polarity_scores(spark, folder(SF)))
 
 
+def test_each_record_is_parsed_once(spark):
+    for records in (inputs.valid_deliveries(spark, folder(SF)), inputs.valid(spark, folder(SF))):
+        assert plan_of(records).count("from_json(") == 1
+
+
+def test_only_words_of_the_lexicon_are_weighed(spark):
+    """Other words are dropped right after the lexicon join, before the sums."""
+    plan = plan_of(inputs.stored(spark, folder(SF)))
+    assert "Filter (isnotnull(_w#" in plan[:plan.index("BroadcastHashJoin")]
+
+
 def test_repeated_deliveries_are_dropped_by_the_first_arrival(spark):
     """Raw records are not shuffled: each exchange below the scoring moves decoded rows."""
     plan = plan_of(dashboard.stored_count(spark, folder(SF)))
