@@ -276,8 +276,10 @@ def test_planted_topics_are_found(spark):
     counter, model = T.learn_topics(messages, topics=2)
     found = {tuple(sorted({w[:4] for w in r["words"]})) for r in T.topic_words(counter, model).collect()}
     assert found == {("boss",), ("song",)}
-    sorted_out = T.with_topic(messages, counter, model).select("topic", "content_tokens").collect()
-    assert len({(r["topic"], r["content_tokens"][0][:4]) for r in sorted_out}) == 2
+    sorted_out = T.with_topic(messages, counter, model).select("topic", "content_tokens")
+    assert len({(r["topic"], r["content_tokens"][0][:4]) for r in sorted_out.collect()}) == 2
+    # The model judges each message once.
+    assert sorted_out._jdf.queryExecution().optimizedPlan().toString().count("UDF(topicDistribution") == 1
 
 
 def test_steps_of_a_block_come_from_plain_numbers():
