@@ -146,6 +146,23 @@ def test_enrichment_plan_is_one_shuffle_and_jvm_only(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_each_task_that_writes_the_store_has_a_bounded_share_of_few_buckets(spark, tmp_path):
+    from chatmood.operators.store import write_store
+
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("'v' AS video_id", "sha2(string(id), 256) AS message")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before, files = spark.conf.get(size), {}
+    try:
+        for limit in ("64m", "256k"):
+            spark.conf.set(size, limit)
+            write_store(rows, str(tmp_path / limit), buckets=4)
+            assert spark.read.parquet(str(tmp_path / limit)).count() == 40_000
+            files[limit] = len(list((tmp_path / limit).glob("bucket=*/*.parquet")))
+    finally:
+        spark.conf.set(size, before)
+    assert files["64m"] == 4 < files["256k"]
+
+
 def test_merge_after_a_lexicon_change_touches_only_changed_buckets(spark, w):
     import glob
     import os
